@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from docscan.functions.names import resolves_under
 from docscan.operators.page_records import json_object, string_member
-from docscan.session import join_small
 
 # Offsets per chunk when finding late messages: each chunk is scanned by one task.
 OFFSETS_PER_CHUNK = 1 << 20
@@ -68,7 +67,8 @@ def late_events(parsed: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -
     ``partition, offset, event_time, lag_seconds, image_name``; the lag is measured from the
     greatest earlier time. A topic partition can hold a large share of all messages, so offsets
     are cut into chunks: each chunk computes its running maximum in its own task, and the maxima
-    of all earlier chunks (one row per chunk) are carried in through a small join.
+    of all earlier chunks (one row per chunk) are carried in through a join that adaptive
+    execution turns into a broadcast once it has measured the chunk table.
     """
     chunked = parsed.select("partition", "offset", "event_time", "image_name").withColumn(
         "chunk", F.floor(F.col("offset") / F.lit(offsets_per_chunk))
@@ -82,7 +82,7 @@ def late_events(parsed: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -
     ).select("partition", "chunk", "carry")
     within = Window.partitionBy("partition", "chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     running = chunked.withColumn("_prior", F.max("event_time").over(within))
-    prior = join_small(running, carried, ["partition", "chunk"]).withColumn("prior_max", F.greatest("_prior", "carry"))
+    prior = running.join(carried, ["partition", "chunk"]).withColumn("prior_max", F.greatest("_prior", "carry"))
     return prior.filter(F.col("event_time") < F.col("prior_max")).select(
         "partition",
         "offset",

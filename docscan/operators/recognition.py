@@ -139,39 +139,56 @@ def detector_input(pixels: np.ndarray, width: int = 320, height: int = 320) -> n
     return img.transpose(2, 0, 1)[None, ...]
 
 
+DETECTION_SCHEMA = "image_name string, rows int, cols int, scores array<float>, geometry array<array<float>>, error string"
+
+
+def _planes_batch(names, results):
+    """Arrow record batch of detector planes; list arrays are built from NumPy buffers directly."""
+    import pyarrow as pa
+
+    ok = [r for r in results if not isinstance(r, str)]
+    rows = [None if isinstance(r, str) else r[0].shape[0] for r in results]
+    cols = [None if isinstance(r, str) else r[0].shape[1] for r in results]
+    sizes = [0 if isinstance(r, str) else r[0].size for r in results]
+    mask = pa.array([isinstance(r, str) for r in results])
+    flat_scores = np.concatenate([r[0].reshape(-1) for r in ok]) if ok else np.zeros(0, np.float32)
+    score_offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    scores = pa.ListArray.from_arrays(score_offsets, pa.array(flat_scores, pa.float32()), mask=mask)
+    flat_geo = np.concatenate([r[1].reshape(-1) for r in ok]) if ok else np.zeros(0, np.float32)
+    plane_sizes = np.concatenate([[0]] + [[r[0].size] * 5 for r in ok]).astype(np.int64)
+    inner = pa.ListArray.from_arrays(pa.array(np.cumsum(plane_sizes).astype(np.int32)), pa.array(flat_geo, pa.float32()))
+    outer_offsets = pa.array(np.concatenate([[0], np.cumsum([0 if isinstance(r, str) else 5 for r in results])]).astype(np.int32))
+    geometry = pa.ListArray.from_arrays(outer_offsets, inner, mask=mask)
+    errors = pa.array([r if isinstance(r, str) else None for r in results], pa.string())
+    return pa.RecordBatch.from_arrays(
+        [names, pa.array(rows, pa.int32()), pa.array(cols, pa.int32()), scores, geometry, errors],
+        ["image_name", "rows", "cols", "scores", "geometry", "error"],
+    )
+
+
 def detect_text(images: DataFrame, model, width: int = 320, height: int = 320, name_col: str = "image_name", content_col: str = "content") -> DataFrame:
     """``image_name, rows, cols, scores, geometry, error``: score and geometry planes per image.
 
     ``model`` maps the input blob to ``(scores[1,1,R,C], geometry[1,5,R,C])``; width and height must
-    be multiples of 32 and the planes come back at a quarter of that size.
+    be multiples of 32 and the planes come back at a quarter of that size. The planes leave
+    Python as Arrow buffers, never as per-value Python objects.
     """
 
     def run(batches):
         net = _engine(model)
-        for pdf in batches:
-            out = {"image_name": [], "rows": [], "cols": [], "scores": [], "geometry": [], "error": []}
-            for name, content in zip(pdf["name"], pdf["content"]):
-                out["image_name"].append(name)
+        for rb in batches:
+            results = []
+            for content in rb.column("content").to_pylist():
                 try:
                     scores, geometry = net(detector_input(png_pixels(bytes(content)), width, height))
-                    scores = np.asarray(scores, dtype=np.float32)[0, 0]
-                    geometry = np.asarray(geometry, dtype=np.float32)[0]
-                    out["rows"].append(scores.shape[0])
-                    out["cols"].append(scores.shape[1])
-                    out["scores"].append(scores.reshape(-1).tolist())
-                    out["geometry"].append([plane.reshape(-1).tolist() for plane in geometry])
-                    out["error"].append(None)
+                    results.append(
+                        (np.asarray(scores, dtype=np.float32)[0, 0], np.asarray(geometry, dtype=np.float32)[0])
+                    )
                 except Exception as exc:
-                    for k in ("rows", "cols", "scores", "geometry"):
-                        out[k].append(None)
-                    out["error"].append(_error(exc))
-            yield pd.DataFrame(
-                {**out, "rows": pd.array(out["rows"], dtype="Int32"), "cols": pd.array(out["cols"], dtype="Int32")}
-            )
+                    results.append(_error(exc))
+            yield _planes_batch(rb.column("name"), results)
 
-    return images.select(F.col(name_col).alias("name"), F.col(content_col).alias("content")).mapInPandas(
-        run, "image_name string, rows int, cols int, scores array<float>, geometry array<array<float>>, error string"
-    )
+    return images.select(F.col(name_col).alias("name"), F.col(content_col).alias("content")).mapInArrow(run, DETECTION_SCHEMA)
 
 
 # ---- text in regions --------------------------------------------------------------------

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docscan.session import join_small
 
 MIN_CONFIDENCE = 0.5
 STRIDE = 4
@@ -136,9 +135,10 @@ def rescale_boxes(df: DataFrame, sizes: DataFrame, col: str = "boxes") -> DataFr
     """Maps boxes from detector-input pixels (``4*cols`` by ``4*rows``) to each image's own size.
 
     ``sizes`` holds ``image_name, image_width, image_height``; images without a size drop out.
-    Ratios are computed first in double, then each coordinate is truncated toward zero.
+    Ratios are computed first in double, then each coordinate is truncated toward zero. Both
+    sides have one row per image; adaptive execution broadcasts whichever proves small.
     """
-    joined = join_small(df, sizes, "image_name")
+    joined = df.join(sizes, "image_name")
     rw = F.col("image_width").cast("double") / (F.lit(STRIDE) * F.col("cols"))
     rh = F.col("image_height").cast("double") / (F.lit(STRIDE) * F.col("rows"))
 

@@ -10,8 +10,9 @@ Several terms in one query mean OR. Scores are rounded to 6 decimals before rank
 
 Scale notes: tokenising, per-document term counts and the filter to query terms run without a
 shuffle; the per-document term counts are combined map-side before the one shuffle on
-``(doc_id, term)``; document frequencies are counted only for query terms; sides whose size is not
-bounded by the plan are broadcast only after a count proves them small.
+``(doc_id, term)``; document frequencies are counted only for query terms; the query-term side
+is broadcast only after a count proves it small, and joins between computed sides are left to
+adaptive execution, which broadcasts a side only once it has measured it.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def score_matches(corpus_df: DataFrame, qterms: DataFrame, n_docs: int) -> DataF
     """
     hits = matching_postings(corpus_df, qterms)
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = join_small(hits, df, "term").withColumn("w", term_weight(n_docs))
+    weighted = hits.join(df, "term").withColumn("w", term_weight(n_docs))
     pairs = join_small(weighted.select("term", "doc_id", "w"), qterms, "term")
     summed = F.aggregate(
         F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"]
@@ -123,7 +124,3 @@ def search_summary(scored: DataFrame, queries: DataFrame) -> DataFrame:
         .select("query_id", F.coalesce("total", F.lit(0)).cast("long").alias("total"), "max_score")
     )
 
-
-def count_documents(corpus_df: DataFrame) -> int:
-    """N, the number of documents, as a number the scoring expression can carry."""
-    return corpus_df.count()

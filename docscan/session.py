@@ -78,6 +78,10 @@ def join_small(
     """Join, broadcasting ``small`` only when a count proves it has at most ``max_rows`` rows.
 
     Beyond that bound the join is left to the planner (shuffled, with adaptive skew handling).
+    The count runs ``small`` once more, so use this only where ``small`` is cheap to compute
+    (e.g. it comes from a small input table); for sides computed from the large input, a plain
+    join lets adaptive execution measure the materialised side at run time and broadcast it
+    only when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
     if small.limit(max_rows + 1).count() <= max_rows:
         return large.join(F.broadcast(small), on, how)
