@@ -116,8 +116,10 @@ def page_records(pages: DataFrame, word_index: DataFrame | None = None, image_pr
     ``word_index`` (``image_name`` = file name, ``ocr_data``) is attached when given; pages without
     layout keep a null index.
     """
-    out = pages.select(F.concat(F.lit(image_prefix), F.col("name")).alias("image_name"), "name", base64_unbroken("content").alias("image_file"))
+    out = pages.select(F.concat(F.lit(image_prefix), F.col("name")).alias("image_name"), "name", "content")
     if word_index is None:
-        return out.drop("name")
+        return out.select("image_name", base64_unbroken("content").alias("image_file"))
+    # Bytes are encoded after the join, so a shuffle moves raw bytes, not their longer base64.
     idx = word_index.withColumnRenamed("image_name", "name")
-    return out.join(idx, "name", "left").select("image_name", "image_file", "ocr_data")
+    joined = out.join(idx, "name", "left")
+    return joined.select("image_name", base64_unbroken("content").alias("image_file"), "ocr_data")

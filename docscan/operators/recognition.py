@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docscan.functions.text import ascii_clean
-from docscan.sources.images import png_pixels
+from docscan.sources.images import png_pixels, read_bytes_by_name
 
 # Header line of the OCR engine's layout output (tab-separated).
 LAYOUT_HEADER = "level\tpage_num\tblock_num\tpar_num\tline_num\tword_num\tleft\ttop\twidth\theight\tconf\ttext"
@@ -194,7 +194,14 @@ def detect_text(images: DataFrame, model, width: int = 320, height: int = 320, n
 # ---- text in regions --------------------------------------------------------------------
 
 
-def recognize_regions(regions: DataFrame, images: DataFrame, engine, name_col: str = "image_name", content_col: str = "content") -> DataFrame:
+def recognize_regions(
+    regions: DataFrame,
+    images: DataFrame | str,
+    engine,
+    name_col: str = "image_name",
+    content_col: str = "content",
+    image_folder: str = "data/image/",
+) -> DataFrame:
     """Text inside each region, read from the original image: ``image_name, region, x1, y1, x2, y2, text, error``.
 
     ``regions`` has one row per region (``image_name, region, x1, y1, x2, y2``), or one row per
@@ -203,14 +210,23 @@ def recognize_regions(regions: DataFrame, images: DataFrame, engine, name_col: s
     the image bytes, so each image is decoded once however many regions it has. The crop is
     columns ``x1 <= c < x2`` and rows ``y1 <= r < y2``; an empty crop or an engine failure gives a
     null text and an error. Text is cleaned to ASCII and stripped of outer white space.
+
+    ``images`` is a table of image bytes (joined by name) or, as a string, the scan root: each
+    image is then read from ``root + image_folder + image_name`` inside the task that crops it,
+    so no pixels are shuffled.
     """
     if "boxes" in regions.columns:
         boxes = regions.select("image_name", "boxes")
     else:
         boxes = regions.groupBy("image_name").agg(F.collect_list(F.struct("region", "x1", "y1", "x2", "y2")).alias("boxes"))
-    joined = boxes.join(
-        images.select(F.col(name_col).alias("image_name"), F.col(content_col).alias("content")), "image_name"
-    )
+    if isinstance(images, str):
+        joined = read_bytes_by_name(
+            boxes.withColumn("_file", F.concat(F.lit(image_folder), "image_name")), images, name_col="_file"
+        ).drop("_file")
+    else:
+        joined = boxes.join(
+            images.select(F.col(name_col).alias("image_name"), F.col(content_col).alias("content")), "image_name"
+        )
 
     def run(batches):
         fn = _engine(engine)

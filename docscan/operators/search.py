@@ -21,14 +21,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens, tokens_of
-from docscan.session import join_small
+from docscan.session import DEFAULT_BROADCAST_ROWS, join_small
 
 # Record columns that are searched, in the order their tokens are concatenated.
 RECORD_TEXT_COLUMNS = ("description", "medical_specialty", "sample_name", "transcription", "keywords")
 
 
-def distinct_records(records: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per record id; copies of a record collapse map-side before the shuffle."""
+def distinct_records(records: DataFrame, key: str = "record_id", max_repeated: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """One row per record id, where rows sharing an id are copies of one record.
+
+    Ids are counted first on the id column alone. When a count proves the repeated ids few
+    enough to broadcast, rows with a unique id pass through where they are, without any shuffle,
+    and only the copies are de-duplicated (collapsing map-side first, so an id copied very many
+    times costs one row per task). Otherwise every row is shuffled by id once.
+    """
+    repeated = records.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return shuffled_distinct_records(records, key)
+    ids = F.broadcast(repeated)
+    once = records.join(ids, key, "left_anti")
+    copies = records.join(ids, key, "left_semi").dropDuplicates([key])
+    return once.unionByName(copies)
+
+
+def shuffled_distinct_records(records: DataFrame, key: str = "record_id") -> DataFrame:
+    """One row per record id by one shuffle of all rows on the id; the result stays partitioned
+    by id, so a later per-record aggregation needs no further shuffle."""
     return records.dropDuplicates([key])
 
 

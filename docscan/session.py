@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows per Arrow batch sent to Python workers; a decoded scan page can take tens of megabytes.
+IMAGE_BATCH_ROWS = 64
 # Rows up to which a side whose size is not known in advance may be broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -24,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Page images are large rows: keep Arrow batches to Python workers small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGE_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
@@ -164,3 +165,32 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     """
     img = spark.read.format("image").option("dropInvalid", False).load(path).select("image.*")
     return img.withColumn("error", F.when(F.col("width") < 0, F.lit("not a readable image")))
+
+
+def read_bytes_by_name(df: DataFrame, root: str, name_col: str = "image_name") -> DataFrame:
+    """Adds ``content``: the bytes of ``root + <name>`` read on the executors, null when missing.
+
+    Only names travel through the plan; each task opens its own files, so bytes never cross a
+    shuffle. Works on streams and sees files written after the query started. Names with '..'
+    are refused.
+    """
+
+    def run(batches):
+        from pyarrow import fs
+
+        base_fs, base_path = fs.FileSystem.from_uri(root)
+        for pdf in batches:
+            contents = []
+            for name in pdf[name_col]:
+                if not isinstance(name, str) or not name or ".." in name:
+                    contents.append(None)
+                    continue
+                try:
+                    with base_fs.open_input_stream(base_path.rstrip("/") + "/" + name) as f:
+                        contents.append(f.read())
+                except (OSError, ValueError):
+                    contents.append(None)
+            yield pdf.assign(content=pd.Series(contents, dtype=object))
+
+    schema = T.StructType(df.schema.fields + [T.StructField("content", T.BinaryType())])
+    return df.mapInPandas(run, schema)

@@ -22,6 +22,7 @@ from docscan.functions.names import resolves_under
 from docscan.operators.events import parse_page_events
 from docscan.operators.page_records import current_page_records, parse_page_records, quarantined_lines
 from docscan.operators.recognition import recognize_pages
+from docscan.sources.images import read_bytes_by_name
 from docscan.sources.sinks import KeyedFolderSink
 
 # Broker columns of a page-topic message.
@@ -90,7 +91,8 @@ def attach_images(events: DataFrame, images: DataFrame, root: str) -> DataFrame:
     """Left-joins each event to the file ``root + image_name`` (``path, content``); '..' never resolves.
 
     ``images`` is a static table of files (a stream-static join). Its listing is fixed when the
-    query starts; for folders that keep growing use :func:`read_image_bytes` instead, which opens
+    query starts; for folders that keep growing use
+    :func:`docscan.sources.images.read_bytes_by_name` instead, which opens
     each named file on the executors.
     """
     wanted = events.withColumn(
@@ -100,34 +102,6 @@ def attach_images(events: DataFrame, images: DataFrame, root: str) -> DataFrame:
     return wanted.join(files, "_path", "left").drop("_path")
 
 
-def read_image_bytes(events: DataFrame, root: str) -> DataFrame:
-    """Adds ``content``: the bytes of ``root + image_name`` read on the executors, null when missing.
-
-    Works on streams and sees files written after the query started. Names with '..' are refused.
-    """
-    import pandas as pd
-
-    def run(batches):
-        from pyarrow import fs
-
-        base_fs, base_path = fs.FileSystem.from_uri(root)
-        for pdf in batches:
-            contents = []
-            for name in pdf["image_name"]:
-                if not isinstance(name, str) or not name or ".." in name:
-                    contents.append(None)
-                    continue
-                try:
-                    with base_fs.open_input_stream(base_path.rstrip("/") + "/" + name) as f:
-                        contents.append(f.read())
-                except (OSError, ValueError):
-                    contents.append(None)
-            yield pdf.assign(content=pd.Series(contents, dtype=object))
-
-    schema = T.StructType(events.schema.fields + [T.StructField("content", T.BinaryType())])
-    return events.mapInPandas(run, schema)
-
-
 def ocr_stream(raw_events: DataFrame, images: DataFrame | str, engine, root: str) -> DataFrame:
     """Page records for a stream of announcements: ``image_name, timestamp, ocr_text, image_file, error``.
 
@@ -136,7 +110,7 @@ def ocr_stream(raw_events: DataFrame, images: DataFrame | str, engine, root: str
     error row with null text and image.
     """
     parsed = parse_page_events(raw_events).select("image_name", "event_time", "is_object")
-    with_bytes = read_image_bytes(parsed, root) if isinstance(images, str) else attach_images(parsed, images, root)
+    with_bytes = read_bytes_by_name(parsed, root) if isinstance(images, str) else attach_images(parsed, images, root)
     recognised = recognize_pages(with_bytes, engine)
     error = (
         F.when(~F.col("is_object"), F.lit("value is not a JSON object"))
