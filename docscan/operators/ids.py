@@ -13,6 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Target number of keys per bucket; each bucket is numbered in one task.
 KEYS_PER_BUCKET = 2_000_000
@@ -32,11 +33,11 @@ def assign_ids(keys: DataFrame, key: str, id_col: str = "id", keys_per_bucket: i
     """Adds ``id_col`` = number of rows with a smaller ``key`` (0, 1, 2, ...). ``key`` must be unique and non-null."""
     n = keys.count()
     buckets = max(1, -(-n // keys_per_bucket))
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        bounds = _bucket_bounds(keys, key, n, buckets)
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(key)))
+    bounds = _bucket_bounds(keys, key, n, buckets) if buckets > 1 else []
+    key_type = keys.schema[key].dataType
+    bound_array = F.array(*[F.lit(b) for b in bounds]).cast(T.ArrayType(key_type))
+    # The bucket is the number of bounds at or below the key: ranges in key order.
+    bucket = F.size(F.filter(bound_array, lambda b: b <= F.col(key)))
     with_bucket = keys.withColumn("_bucket", bucket)
     counts = {r["_bucket"]: r["count"] for r in with_bucket.groupBy("_bucket").count().collect()}
     order = sorted(counts)
