@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens, tokens_of
-from docscan.session import DEFAULT_BROADCAST_ROWS, join_small
+from docscan.session import DEFAULT_BROADCAST_ROWS, join_small, shared_dir
 
 # Record columns that are searched, in the order their tokens are concatenated.
 RECORD_TEXT_COLUMNS = ("description", "medical_specialty", "sample_name", "transcription", "keywords")
@@ -74,7 +74,7 @@ def with_document_frequency(postings: DataFrame) -> DataFrame:
     The per-term count is combined map-side, so a term found in every document costs one row per
     task before the shuffle; the join back is left to adaptive execution, which splits skewed terms.
     """
-    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = postings.groupBy("term").agg(F.count("tf").alias("df"))
     return postings.join(df, "term")
 
 
@@ -113,9 +113,14 @@ def score_matches(corpus_df: DataFrame, qterms: DataFrame, n_docs: int) -> DataF
 
     Per-term weights are added in term order, so the floating-point sum is the same whatever the
     partitioning; the list summed holds one entry per query term, which the query text bounds.
+    The matching postings are materialised once (``checkpoint``), an eager job.
     """
-    hits = matching_postings(corpus_df, qterms)
-    df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # The matching postings feed both the document frequencies and the weights: they are
+    # written once to the shared checkpoint folder (their size is that of the matches, not of
+    # the corpus), so the corpus is tokenised once and a lost executor does not redo it.
+    shared_dir(corpus_df.sparkSession)
+    hits = matching_postings(corpus_df, qterms).checkpoint(eager=True)
+    df = hits.groupBy("term").agg(F.count("tf").alias("df"))
     weighted = hits.join(df, "term").withColumn("w", term_weight(n_docs))
     pairs = join_small(weighted.select("term", "doc_id", "w"), qterms, "term")
     summed = F.aggregate(

@@ -29,13 +29,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         # Page images are large rows: keep Arrow batches to Python workers small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGE_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
+        # Checkpointed intermediate results are removed once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
 
+# Tables whose rows carry heavy per-row work (tokenising long text, parsing JSON, decoding
+# images, folding detector grids): a scan of these is spread over all cores when it arrives in
+# fewer splits than that.
+SPREAD_TABLES = frozenset({"records", "ocr_output", "page_files", "detections"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Load one Parquet table ``<tables_dir>/<name>.parquet`` (spread when it is one of :data:`SPREAD_TABLES`)."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in SPREAD_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins a scan that arrives in fewer partitions than the cluster has cores.
+
+    A large table arrives in many splits and passes through unchanged; a table stored as a few
+    large row groups would otherwise be worked on by a few tasks only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def table_glob(tables_dir: str, name: str) -> str:
