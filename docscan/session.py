@@ -15,11 +15,16 @@ IMAGE_BATCH_ROWS = 64
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "docscan") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "docscan", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no web UI.
+
+    ``driver_memory`` applies when this call starts the JVM (local mode); on a cluster it is
+    set at submission.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
