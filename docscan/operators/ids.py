@@ -1,49 +1,40 @@
 """Gap-free numbering of a large table by a unique key, without a single-partition window.
 
-A global ``row_number()`` pulls every row into one task, and ``monotonically_increasing_id`` leaves
-gaps. Instead the key range is cut once into buckets at approximate quantiles (a few numbers on the
-driver), each bucket is counted (one row per bucket) and numbered on its own, and each bucket's
-offset is the count of all buckets before it. The buckets are fixed literals, so recomputing a
-lost partition gives the same numbers.
+A global ``row_number()`` pulls every row into one task, and ``monotonically_increasing_id``
+alone leaves gaps. Instead the keys are range-partitioned once and sorted within each
+partition, and that layout is fixed by a checkpoint in the shared folder (so recomputing a lost
+partition cannot move a key to another range). Each partition is then counted (one row per
+partition reaches the driver), and a row's id is its partition's offset plus its position in
+the partition, read from ``monotonically_increasing_id()``. Numbering is map-only.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Target number of keys per bucket; each bucket is numbered in one task.
-KEYS_PER_BUCKET = 2_000_000
 
+from docscan.session import shared_dir
 
-def _bucket_bounds(keys: DataFrame, key: str, n: int, buckets: int) -> list:
-    """Bucket bounds from a seeded sample of about 100 keys per bucket (numbers or strings)."""
-    fraction = min(1.0, 100.0 * buckets / n)
-    sample = sorted(r[0] for r in keys.select(key).sample(fraction=fraction, seed=17).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    return sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+# Target number of keys per range partition.
+KEYS_PER_BUCKET = 2_000_000
+# monotonically_increasing_id() puts the partition index above this many low bits.
+_ROW_BITS = 33
 
 
 def assign_ids(keys: DataFrame, key: str, id_col: str = "id", keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
     """Adds ``id_col`` = number of rows with a smaller ``key`` (0, 1, 2, ...). ``key`` must be unique and non-null."""
+    shared_dir(keys.sparkSession)
     n = keys.count()
-    buckets = max(1, -(-n // keys_per_bucket))
-    bounds = _bucket_bounds(keys, key, n, buckets) if buckets > 1 else []
-    key_type = keys.schema[key].dataType
-    bound_array = F.array(*[F.lit(b) for b in bounds]).cast(T.ArrayType(key_type))
-    # The bucket is the number of bounds at or below the key: ranges in key order.
-    bucket = F.size(F.filter(bound_array, lambda b: b <= F.col(key)))
-    with_bucket = keys.withColumn("_bucket", bucket)
-    counts = {r["_bucket"]: r["count"] for r in with_bucket.groupBy("_bucket").count().collect()}
+    parts = max(1, -(-n // keys_per_bucket))
+    ranged = keys.repartitionByRange(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
+    part = F.spark_partition_id()
+    counts = {r["p"]: r["count"] for r in ranged.groupBy(part.alias("p")).count().collect()}
+    if not counts:
+        return ranged.withColumn(id_col, F.lit(None).cast("long"))
     order = sorted(counts)
-    offsets = dict(zip(order, [0, *accumulate(counts[b] for b in order)]))
-    offset_map = F.create_map(*[x for b in order for x in (F.lit(b), F.lit(offsets[b]))])
-    w = Window.partitionBy("_bucket").orderBy(key)
-    return with_bucket.withColumn(
-        id_col, (F.element_at(offset_map, F.col("_bucket")) + F.row_number().over(w) - 1).cast("long")
-    ).drop("_bucket")
+    offsets = dict(zip(order, [0, *accumulate(counts[p] for p in order)]))
+    offset_of = F.create_map(*[x for p in order for x in (F.lit(p), F.lit(offsets[p]).cast("long"))])
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
+    return ranged.withColumn(id_col, (F.element_at(offset_of, part) + position).cast("long"))
