@@ -10,7 +10,7 @@ from docscan.operators import events as E
 from docscan.operators.page_records import current_page_records, parse_page_records
 from docscan.operators.pages import list_page_files
 from docscan.session import new_work_dir, read_table, table_glob
-from docscan.streaming.pages import page_stream_rows, read_page_events, write_page_stream
+from docscan.streaming.pages import page_stream_rows, publish_page_events, read_page_events, write_page_stream
 
 SCAN_ROOT = "file:/srv/scans/"
 
@@ -50,11 +50,10 @@ def page_event_publish(spark: SparkSession, tables_dir: str, out_path: str | Non
     """One keyless JSON message per page image, published to a folder of JSON lines.
 
     On a cluster with the Kafka connector the same rows go to the topic with
-    ``df.selectExpr("CAST(NULL AS BINARY) AS key", "value").write.format("kafka")``.
+    :func:`docscan.streaming.pages.publish_page_events` and ``fmt='kafka'``.
     """
     messages = E.publish_page_events(_listing(spark, tables_dir))
-    path = out_path or new_work_dir(spark, "page-topic")
-    messages.select(F.lit(None).cast("binary").alias("key"), "value").write.mode("overwrite").json(path)
+    publish_page_events(messages, out_path or new_work_dir(spark, "page-topic"), fmt="json")
     return messages
 
 

@@ -66,6 +66,25 @@ def read_page_events(
     return reader.load(source)
 
 
+def publish_page_events(messages: DataFrame, target: str, topic: str = PAGE_TOPIC, fmt: str = "kafka", options: dict | None = None) -> None:
+    """Sends keyless messages (a ``value`` column of JSON text) to the page topic.
+
+    ``fmt='kafka'`` writes to ``topic`` on the brokers ``target`` (needs Spark's Kafka connector);
+    any other format writes the messages as files of that format to the folder ``target``.
+    """
+    rows = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    if fmt == "kafka":
+        (
+            rows.write.format("kafka")
+            .option("kafka.bootstrap.servers", target)
+            .option("topic", topic)
+            .options(**(options or {}))
+            .save()
+        )
+    else:
+        rows.withColumn("value", F.col("value").cast("string")).write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+
 def page_stream_rows(raw_events: DataFrame) -> DataFrame:
     """``image_name, timestamp`` (as text) for every message whose value is a JSON object."""
     parsed = parse_page_events(raw_events)
