@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from docscan.session import shared_dir
 
-# Target number of keys per range partition.
-KEYS_PER_BUCKET = 2_000_000
 # monotonically_increasing_id() puts the partition index above this many low bits.
 _ROW_BITS = 33
 
 
-def assign_ids(keys: DataFrame, key: str, id_col: str = "id", keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
-    """Adds ``id_col`` = number of rows with a smaller ``key`` (0, 1, 2, ...). ``key`` must be unique and non-null."""
-    shared_dir(keys.sparkSession)
-    n = keys.count()
-    parts = max(1, -(-n // keys_per_bucket))
+def assign_ids(keys: DataFrame, key: str, id_col: str = "id", partitions: int | None = None) -> DataFrame:
+    """Adds ``id_col`` = number of rows with a smaller ``key`` (0, 1, 2, ...). ``key`` must be unique and non-null.
+
+    ``partitions`` (default: the session's shuffle partitions) is the number of key ranges.
+    """
+    spark = keys.sparkSession
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.repartitionByRange(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
     part = F.spark_partition_id()
     counts = {r["p"]: r["count"] for r in ranged.groupBy(part.alias("p")).count().collect()}

@@ -59,7 +59,8 @@ def page_record_batches(spark: SparkSession, tables_dir: str, out_path: str | No
     path = out_path or new_work_dir(spark, "page-batches")
     obs = write_json_batches(batched, path)
     log.info("page batches: %s records written", obs.get.get("records"))
-    return batched.select("image_name", "doc_name", "batch")
+    # The written batches are the result: read them back rather than recompute them.
+    return spark.read.schema("image_name string, doc_name string, batch bigint").json(path)
 
 
 def search_document_export(spark: SparkSession, tables_dir: str, out_path: str | None = None, index: str = "pages") -> DataFrame:

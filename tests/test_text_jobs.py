@@ -100,11 +100,11 @@ def test_wrap_and_paginate(spark):
 def test_gap_free_ids_across_buckets(spark):
     keys = [7, 3, 1000, -5, 42, 8, 9, 10, 11, 12, 500, 501, 77, 78, 79, 80, 81, 2, 1, 0]
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
-    got = {r.k: r.id for r in assign_ids(df, "k", keys_per_bucket=3).collect()}
+    got = {r.k: r.id for r in assign_ids(df, "k", partitions=7).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
     names = ["b", "a", "ä", "Z", "aa", "b-1", "", "z"]
     sdf = spark.createDataFrame([(n,) for n in names], "n string")
-    got = {r.n: r.id for r in assign_ids(sdf, "n", keys_per_bucket=2).collect()}
+    got = {r.n: r.id for r in assign_ids(sdf, "n", partitions=4).collect()}
     assert got == {n: i for i, n in enumerate(sorted(names, key=lambda s: s.encode()))}
 
 
@@ -138,3 +138,11 @@ def test_scores_match_plain_implementation_and_partitioning(spark):
     summary = {r.query_id: (r.total, r.max_score) for r in S.search_summary(S.score_matches(corpus, S.query_terms(qdf), len(docs)), qdf).collect()}
     assert summary[3] == (0, None) and summary[4] == (0, None) and summary[5] == (0, None)
     assert summary[1][0] == 3
+
+
+def test_distinct_records_both_paths_agree(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c")] + [(4, "hot")] * 50
+    df = spark.createDataFrame(rows, "record_id long, text string").repartition(4)
+    broadcast_path = sorted(map(tuple, S.distinct_records(df).collect()))
+    shuffle_path = sorted(map(tuple, S.distinct_records(df, max_repeated=0).collect()))
+    assert broadcast_path == shuffle_path == [(1, "a"), (2, "b"), (3, "c"), (4, "hot")]
