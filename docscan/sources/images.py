@@ -167,12 +167,19 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     return img.withColumn("error", F.when(F.col("width") < 0, F.lit("not a readable image")))
 
 
+def _canonical(name) -> bool:
+    """A relative name that names one file exactly: no '..', no empty or '.' segments."""
+    if not isinstance(name, str) or not name or ".." in name:
+        return False
+    return all(seg not in ("", ".") for seg in name.split("/"))
+
+
 def read_bytes_by_name(df: DataFrame, root: str, name_col: str = "image_name") -> DataFrame:
     """Adds ``content``: the bytes of ``root + <name>`` read on the executors, null when missing.
 
     Only names travel through the plan; each task opens its own files, so bytes never cross a
-    shuffle. Works on streams and sees files written after the query started. Names with '..'
-    are refused.
+    shuffle. Works on streams and sees files written after the query started. A name resolves
+    only when it names the file exactly (no '..', no empty or '.' segments).
     """
 
     def run(batches):
@@ -182,7 +189,7 @@ def read_bytes_by_name(df: DataFrame, root: str, name_col: str = "image_name") -
         for pdf in batches:
             contents = []
             for name in pdf[name_col]:
-                if not isinstance(name, str) or not name or ".." in name:
+                if not _canonical(name):
                     contents.append(None)
                     continue
                 try:

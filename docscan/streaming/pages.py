@@ -121,15 +121,20 @@ def attach_images(events: DataFrame, images: DataFrame, root: str) -> DataFrame:
     return wanted.join(files, "_path", "left").drop("_path")
 
 
-def ocr_stream(raw_events: DataFrame, images: DataFrame | str, engine, root: str) -> DataFrame:
+def ocr_stream(raw_events: DataFrame, images: DataFrame | str, engine, root: str | None = None) -> DataFrame:
     """Page records for a stream of announcements: ``image_name, timestamp, ocr_text, image_file, error``.
 
-    ``images`` is a table of files (``path, content``) or, as a string, the scan root to read
-    from on the executors. A bad message, an unresolved name or an engine failure becomes an
-    error row with null text and image.
+    ``images`` is, as a string, the scan root: each task then reads the images its announcements
+    name, which scales with the stream rather than with the scan folder. It may instead be a
+    static table of files (``path, content``) whose paths are ``root + image_name``; that table
+    is joined to every micro-batch, so keep it to small folders. A bad message, an unresolved
+    name or an engine failure becomes an error row with null text and image.
     """
     parsed = parse_page_events(raw_events).select("image_name", "event_time", "is_object")
-    with_bytes = read_bytes_by_name(parsed, root) if isinstance(images, str) else attach_images(parsed, images, root)
+    if isinstance(images, str):
+        with_bytes = read_bytes_by_name(parsed, images)
+    else:
+        with_bytes = attach_images(parsed, images, root)
     recognised = recognize_pages(with_bytes, engine)
     error = (
         F.when(~F.col("is_object"), F.lit("value is not a JSON object"))

@@ -61,7 +61,7 @@ def test_ocr_stream_reads_files_written_after_start(spark):
 
     def run():
         raw = S.read_page_events(spark, f"{source}/*", fmt="parquet")
-        S.write_page_stream(S.ocr_stream(raw, root, engine, root), sink, checkpoint, trigger=None).awaitTermination()
+        S.write_page_stream(S.ocr_stream(raw, root, engine), sink, checkpoint, trigger=None).awaitTermination()
         schema = "image_name string, timestamp string, ocr_text string, image_file string, error string"
         return {r.image_name: r for r in spark.read.schema(schema).json(sink).collect()}
 
