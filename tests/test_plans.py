@@ -5,7 +5,7 @@ import inspect
 
 import pytest
 
-from docscan.plans import approx, classify, events, files, keywords, layout, page_records, records, regions, search
+from docscan.plans import approx, events, files, keywords, layout, page_records, records, regions, search
 
 MODULES = (approx, events, files, keywords, layout, page_records, records, regions, search)
 # Jobs that decode images in Python (Arrow batches); every other job stays in the JVM.

@@ -4,8 +4,6 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from docscan.operators import keywords as K
 from docscan.operators import pages as P
 from docscan.operators import search as S
