@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docscan.functions.text import ascii_clean
+from docscan.operators.regions import ascii_text
 from docscan.sources.images import png_pixels, read_bytes_by_name
 
 # Header line of the OCR engine's layout output (tab-separated).
@@ -257,7 +257,7 @@ def recognize_regions(
     out = joined.mapInPandas(
         run, "image_name string, region int, x1 int, y1 int, x2 int, y2 int, text string, error string"
     )
-    return out.withColumn("text", ascii_clean("text"))
+    return ascii_text(out, "text")
 
 
 # ---- documents to pages -----------------------------------------------------------------

@@ -197,3 +197,10 @@ def order_regions(df: DataFrame, col: str = "boxes") -> DataFrame:
 def explode_boxes(df: DataFrame, col: str = "boxes", keep=("image_name",)) -> DataFrame:
     """One row per box: ``image_name, cell, score, x1, y1, x2, y2`` plus ``keep`` columns."""
     return df.select(*keep, F.inline(col))
+
+
+def ascii_text(df: DataFrame, col: str = "text") -> DataFrame:
+    """Cleans recognised region text: non-ASCII characters removed, outer white space stripped."""
+    from docscan.functions.text import ascii_clean
+
+    return df.withColumn(col, ascii_clean(col))

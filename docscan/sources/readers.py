@@ -102,3 +102,10 @@ def scan_files(spark: SparkSession, folder: str, suffix: str | None = None, recu
     if suffix:
         reader = reader.option("pathGlobFilter", f"*{suffix}")
     return reader.load(folder)
+
+
+def read_page_records(spark: SparkSession, path: str) -> DataFrame:
+    """The recognition stream's JSON-lines output as typed page records, unreadable lines marked."""
+    from docscan.operators.page_records import parse_page_records
+
+    return parse_page_records(read_page_record_lines(spark, path))

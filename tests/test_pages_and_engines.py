@@ -235,3 +235,19 @@ def test_base64_is_unbroken(spark):
     blob = bytes(range(256)) * 3
     got = spark.createDataFrame([(blob,), (b"",)], "content binary").select(base64_unbroken("content").alias("b")).collect()
     assert got[0].b == base64.b64encode(blob).decode() and "\n" not in got[0].b and got[1].b == ""
+
+
+def test_read_page_records_and_ascii_text(spark):
+    import tempfile as _tf
+
+    from docscan.operators.regions import ascii_text
+    from docscan.sources.readers import read_page_records
+
+    folder = _tf.mkdtemp(prefix="docscan-lines-")
+    # Made-up output lines, one of them torn.
+    with open(f"{folder}/part-0.json", "w", encoding="utf-8") as f:
+        f.write('{"image_name":"data/image/a.jpg","timestamp":"2026-02-02 00:00:01","image_text":"x"}\n{"image_na\n')
+    rows = read_page_records(spark, folder).collect()
+    assert [(r.file, r.image_name, r.corrupt) for r in rows] == [("part-0.json", "data/image/a.jpg", False), ("part-0.json", None, True)]
+    df = spark.createDataFrame([(" \tnaïve text\x1c ",), (None,)], "text string")
+    assert [r.text for r in ascii_text(df).collect()] == ["nave text", None]
