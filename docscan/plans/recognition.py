@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docscan.functions.encoding import base64_unbroken
@@ -28,11 +28,13 @@ def batch_page_ocr(spark: SparkSession, scan_root: str, engine, out_path: str, d
     texts are shuffled. A page whose engine call fails, or that is empty, keeps a null text and
     image and a non-null ``error``. Returns the written records.
     """
+    seen = Observation("files_seen")
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*{IMAGE_SUFFIX}")
         .load(scan_root + IMAGE_FOLDER)
         .select(file_name("path").alias("name"))
+        .observe(seen, F.count(F.lit(1)).alias("files"))
     )
     pages = listing.select(
         F.concat(F.lit(IMAGE_FOLDER), F.col("name")).alias("image_name"), page_doc_name("name").alias("doc_name")
@@ -52,7 +54,7 @@ def batch_page_ocr(spark: SparkSession, scan_root: str, engine, out_path: str, d
         "batch",
     )
     obs = write_json_batches(records, out_path)
-    log.info("batch recognition: %s page records written", obs.get.get("records"))
+    log.info("batch recognition: %s files seen, %s page records written", seen.get.get("files"), obs.get.get("records"))
     return spark.read.schema(PAGE_RECORD_SCHEMA).json(out_path).select(
         "image_name", "doc_name", "batch", "ocr_text", "image_file", "error"
     )

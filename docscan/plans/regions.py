@@ -17,7 +17,13 @@ def _detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detections")
 
 
-def page_image_sizes(spark: SparkSession, tables_dir: str, names: DataFrame | None = None, root: str = SCAN_ROOT) -> DataFrame:
+def page_image_sizes(
+    spark: SparkSession,
+    tables_dir: str,
+    names: DataFrame | None = None,
+    root: str = SCAN_ROOT,
+    max_names: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """``image_name, image_width, image_height`` of readable images in the image folder.
 
     With ``names`` only those files are decoded when a count proves the names few enough to
@@ -29,7 +35,7 @@ def page_image_sizes(spark: SparkSession, tables_dir: str, names: DataFrame | No
     files = files.withColumn("image_name", file_name("path"))
     if names is not None:
         wanted = names.select("image_name").distinct()
-        if wanted.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS:
+        if wanted.limit(max_names + 1).count() <= max_names:
             files = files.join(F.broadcast(wanted), "image_name", "left_semi")
     sizes = image_sizes(files.select("image_name", "content"))
     return sizes.filter(F.col("error").isNull()).select(

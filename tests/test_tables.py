@@ -124,3 +124,11 @@ def test_word_index_in_page_records(spark, sf001):
             assert {k: [tuple(p) for p in v] for k, v in data.items()} == index.get(file, {})
     counts = Counter(type(v).__name__ for v in recs.values())
     assert counts["dict"] > 0
+
+
+def test_image_sizes_filtered_or_not_agree(spark, sf001):
+    names = spark.read.parquet(os.path.join(sf001, "detections.parquet")).select("image_name")
+    small = sorted(map(tuple, regions.page_image_sizes(spark, sf001, names=names).collect()))
+    decode_all = regions.page_image_sizes(spark, sf001, names=names, max_names=0)
+    wanted = {r.image_name for r in names.collect()}
+    assert small == sorted(t for t in map(tuple, decode_all.collect()) if t[0] in wanted)
