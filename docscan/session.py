@@ -58,8 +58,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large table arrives in many splits and passes through unchanged; a table stored as a few
     large row groups would otherwise be worked on by a few tasks only.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (e.g. Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def table_glob(tables_dir: str, name: str) -> str:
