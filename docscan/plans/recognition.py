@@ -40,8 +40,12 @@ def batch_page_ocr(spark: SparkSession, scan_root: str, engine, out_path: str, d
         F.concat(F.lit(IMAGE_FOLDER), F.col("name")).alias("image_name"), page_doc_name("name").alias("doc_name")
     )
     numbered = assign_ids(pages.select("doc_name").distinct(), "doc_name", id_col="doc_number")
-    batched = pages.join(numbered, "doc_name").withColumn(
-        "batch", F.floor(F.col("doc_number") / F.lit(docs_per_batch)).cast("long")
+    # Names are rebalanced by batch before any bytes are read, so each batch folder is written by
+    # one task (adaptive execution splits an oversized batch) and only names cross the shuffle.
+    batched = (
+        pages.join(numbered, "doc_name")
+        .withColumn("batch", F.floor(F.col("doc_number") / F.lit(docs_per_batch)).cast("long"))
+        .hint("rebalance", "batch")
     )
     recognised = recognize_pages(read_bytes_by_name(batched, scan_root), engine)
     ok = F.col("error").isNull()
@@ -53,7 +57,7 @@ def batch_page_ocr(spark: SparkSession, scan_root: str, engine, out_path: str, d
         "error",
         "batch",
     )
-    obs = write_json_batches(records, out_path)
+    obs = write_json_batches(records, out_path, rebalance=False)
     log.info("batch recognition: %s files seen, %s page records written", seen.get.get("files"), obs.get.get("records"))
     return spark.read.schema(PAGE_RECORD_SCHEMA).json(out_path).select(
         "image_name", "doc_name", "batch", "ocr_text", "image_file", "error"

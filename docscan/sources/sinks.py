@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_json_batches(df: DataFrame, path: str, batch_col: str = "batch", mode: str = "overwrite") -> Observation:
+def write_json_batches(df: DataFrame, path: str, batch_col: str = "batch", mode: str = "overwrite", rebalance: bool = True) -> Observation:
     """Writes ``df`` as JSON records, one folder per batch (``<path>/batch=<n>/``).
 
-    Returns an observation whose ``get`` holds ``records`` (rows written) after the write.
+    With ``rebalance`` the rows are first rebalanced on the batch column: a batch's rows gather
+    in one task, so each folder gets one file rather than one per input task, and adaptive
+    execution still splits a batch too large for one task. Pass ``False`` when ``df`` is
+    already laid out by batch. Returns an observation whose ``get`` holds ``records`` (rows
+    written) after the write.
     """
     obs = Observation("json_batches")
-    df.observe(obs, F.count(F.lit(1)).alias("records")).write.mode(mode).partitionBy(batch_col).json(path)
+    out = df.hint("rebalance", batch_col) if rebalance else df
+    out.observe(obs, F.count(F.lit(1)).alias("records")).write.mode(mode).partitionBy(batch_col).json(path)
     return obs
 
 
