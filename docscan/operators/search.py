@@ -27,16 +27,31 @@ from docscan.session import DEFAULT_BROADCAST_ROWS, join_small, shared_dir
 RECORD_TEXT_COLUMNS = ("description", "medical_specialty", "sample_name", "transcription", "keywords")
 
 
-def distinct_records(records: DataFrame, key: str = "record_id", max_repeated: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def id_counts(records: DataFrame, key: str = "record_id") -> tuple[int, int]:
+    """``(distinct ids, ids held more than once)`` in one aggregation over the id column."""
+    per_id = records.groupBy(key).count()
+    row = per_id.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("count") > 1, 1)).alias("repeated")).first()
+    return int(row["n"]), int(row["repeated"])
+
+
+def distinct_records(
+    records: DataFrame,
+    key: str = "record_id",
+    max_repeated: int = DEFAULT_BROADCAST_ROWS,
+    repeated_ids: int | None = None,
+) -> DataFrame:
     """One row per record id, where rows sharing an id are copies of one record.
 
     Ids are counted first on the id column alone. When a count proves the repeated ids few
     enough to broadcast, rows with a unique id pass through where they are, without any shuffle,
     and only the copies are de-duplicated (collapsing map-side first, so an id copied very many
-    times costs one row per task). Otherwise every row is shuffled by id once.
+    times costs one row per task). Otherwise every row is shuffled by id once. ``repeated_ids``
+    passes a count already known (see :func:`id_counts`) to skip the check's own job.
     """
     repeated = records.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
+    if repeated_ids is None:
+        repeated_ids = repeated.limit(max_repeated + 1).count()
+    if repeated_ids > max_repeated:
         return shuffled_distinct_records(records, key)
     ids = F.broadcast(repeated)
     once = records.join(ids, key, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens
 from docscan.operators.keywords import cut_at_marker, keyword_parts
-from docscan.operators.search import RECORD_TEXT_COLUMNS, corpus, distinct_records
+from docscan.operators.search import RECORD_TEXT_COLUMNS, corpus, distinct_records, id_counts
 from docscan.session import read_table
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++ with 2^14 registers).
@@ -50,7 +50,7 @@ def approx_term_document_frequency(spark: SparkSession, tables_dir: str, min_sha
     would be given, and cost no more than a sketch of the same terms would.
     """
     records = read_table(spark, tables_dir, "records")
-    docs = corpus(distinct_records(records), "record_id", RECORD_TEXT_COLUMNS)
-    n = records.select("record_id").distinct().count()
+    n, repeated = id_counts(records)
+    docs = corpus(distinct_records(records, repeated_ids=repeated), "record_id", RECORD_TEXT_COLUMNS)
     df = docs.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df_estimate"))
     return df.filter(F.col("df_estimate") >= F.lit(min_share * n)).select("term", F.col("df_estimate").cast("long"))
