@@ -23,5 +23,12 @@ def strip_bytes_wrapper(text) -> Column:
 
 
 def timestamp_text(ts) -> Column:
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss' plus its fraction without trailing zeros (session zone)."""
-    return _col(ts).cast("string")
+    """A timestamp as UTC text 'yyyy-MM-dd HH:mm:ss' plus its fraction without trailing zeros,
+    whatever the session's time zone."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone()).cast("string")
+
+
+def utc_timestamp(text) -> Column:
+    """Zone-less text such as 'yyyy-MM-dd HH:mm:ss[.SSS]' read as a UTC time (null when unreadable),
+    whatever the session's time zone."""
+    return F.from_utc_timestamp(_col(text).try_cast("timestamp"), F.current_timezone())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docscan.functions.encoding import strip_bytes_wrapper
+from docscan.functions.encoding import strip_bytes_wrapper, utc_timestamp
 from docscan.functions.names import file_name, page_doc_name
 from docscan.operators.ids import assign_ids
 
@@ -38,7 +38,7 @@ def parse_page_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "file",
         "line",
         string_member(F.col("_obj"), "image_name").alias("image_name"),
-        string_member(F.col("_obj"), "timestamp").try_cast("timestamp").alias("event_time"),
+        utc_timestamp(string_member(F.col("_obj"), "timestamp")).alias("event_time"),
         string_member(F.col("_obj"), "image_text").alias("ocr_text"),
         strip_bytes_wrapper(string_member(F.col("_obj"), "image_file")).alias("image_file"),
         F.col("_obj").isNull().alias("corrupt"),

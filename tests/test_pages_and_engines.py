@@ -251,3 +251,21 @@ def test_read_page_records_and_ascii_text(spark):
     assert [(r.file, r.image_name, r.corrupt) for r in rows] == [("part-0.json", "data/image/a.jpg", False), ("part-0.json", None, True)]
     df = spark.createDataFrame([(" \tnaïve text\x1c ",), (None,)], "text string")
     assert [r.text for r in ascii_text(df).collect()] == ["nave text", None]
+
+
+def test_times_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from docscan.functions.encoding import timestamp_text, utc_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2026-02-02 00:36:38.6011",)], "t string").select(utc_timestamp("t").alias("ts"))
+        text = df.select(timestamp_text("ts").alias("x")).first().x
+        epoch = df.select(F.unix_micros("ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert text == "2026-02-02 00:36:38.6011"
+    want = dt.datetime(2026, 2, 2, 0, 36, 38, 601100, tzinfo=dt.timezone.utc)
+    assert epoch == int(want.timestamp() * 1_000_000)
