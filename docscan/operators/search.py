@@ -168,6 +168,8 @@ def search_summary(scored: DataFrame, queries: DataFrame) -> DataFrame:
 
 # Hash buckets of terms in a stored index; each bucket is one folder of term-sorted files.
 INDEX_BUCKETS = 64
+# Query-term sets up to this size are pushed to the Parquet reader as a literal list.
+LITERAL_TERMS = 10_000
 
 
 def term_bucket(term, buckets: int = INDEX_BUCKETS) -> F.Column:
@@ -179,10 +181,12 @@ def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_B
     """Writes postings (``term, doc_id, tf, doc_length, df``) partitioned by term bucket and sorted
     by term within each file, plus the corpus size, so a search reads only the buckets (and,
     through Parquet statistics, the row groups) of the terms it asks for."""
+    # Range partitioning on (bucket, term) spreads a large bucket over many tasks and leaves every
+    # file sorted by term, so Parquet statistics on the term skip row groups at search time.
     (
         index.withColumn("term_bucket", term_bucket("term", buckets))
-        .repartition("term_bucket")
-        .sortWithinPartitions("term", "doc_id")
+        .repartitionByRange("term_bucket", "term")
+        .sortWithinPartitions("term_bucket", "term", "doc_id")
         .write.mode("overwrite")
         .partitionBy("term_bucket")
         .parquet(f"{path}/postings")
@@ -195,13 +199,19 @@ def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_B
 def search_index(spark, path: str, qterms: DataFrame) -> DataFrame:
     """``query_id, doc_id, score`` from a stored index: the same scores as :func:`score_matches`.
 
-    The query terms' buckets are computed first; the postings are read with a filter on those
-    bucket values, which Spark turns into partition pruning, then joined on the term.
+    The query terms' buckets (at most ``buckets`` values) are computed first; the postings are
+    read with a filter on those bucket values, which Spark turns into partition pruning, and,
+    when a count proves the query terms few, with the terms themselves, which Parquet statistics
+    turn into row-group skipping. The postings are then joined on the term.
     """
     stats = spark.read.parquet(f"{path}/stats").first()
     wanted = qterms.withColumn("term_bucket", term_bucket("term", stats.buckets))
     buckets = [r.term_bucket for r in wanted.select("term_bucket").distinct().collect()]
     postings = spark.read.parquet(f"{path}/postings").filter(F.col("term_bucket").isin(buckets))
+    terms = qterms.select("term").distinct()
+    if terms.limit(LITERAL_TERMS + 1).count() <= LITERAL_TERMS:
+        # Few enough to name: the filter reaches the Parquet reader, which skips row groups.
+        postings = postings.filter(F.col("term").isin([r.term for r in terms.collect()]))
     weighted = postings.withColumn("w", term_weight(stats.n_docs)).select("term", "doc_id", "w")
     pairs = join_small(weighted, qterms, "term")
     summed = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"])
