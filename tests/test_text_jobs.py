@@ -144,3 +144,24 @@ def test_distinct_records_both_paths_agree(spark):
     broadcast_path = sorted(map(tuple, S.distinct_records(df).collect()))
     shuffle_path = sorted(map(tuple, S.distinct_records(df, max_repeated=0).collect()))
     assert broadcast_path == shuffle_path == [(1, "a"), (2, "b"), (3, "c"), (4, "hot")]
+
+
+def test_wrap_matches_greedy_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "bb", "ccc", "é", "ß", "语", "x" * 59, "y" * 60, "z" * 61, "w" * 130, ".", "-"]
+    spaces = [" ", "  ", "\t", "\n", "\r\n", "\f", "\x0b"]
+    texts = []
+    for i in range(200):
+        words = [rng.choice(alphabet) * rng.randint(1, 3) for _ in range(rng.randint(0, 120))]
+        text = "".join(w + rng.choice(spaces) for w in words)
+        texts.append((i, rng.choice(spaces) + text if i % 3 == 0 else text))
+    df = spark.createDataFrame(texts, "record_id long, transcription string")
+    got = {}
+    for r in P.text_lines(df).collect():
+        got.setdefault(r.record_id, []).append((r.page_index, r.line_index, r.line))
+    for rid, text in texts:
+        lines = [line for _, _, line in sorted(got[rid])]
+        assert lines == greedy_wrap(text), rid
+        assert all(len(line) <= 60 or " " not in line for line in lines)
