@@ -187,12 +187,12 @@ def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_B
         index.withColumn("term_bucket", term_bucket("term", buckets))
         .repartitionByRange("term_bucket", "term")
         .sortWithinPartitions("term_bucket", "term", "doc_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("term_bucket")
         .parquet(f"{path}/postings")
     )
     index.sparkSession.createDataFrame([(int(n_docs), buckets)], "n_docs long, buckets int").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{path}/stats")
 
 

@@ -45,7 +45,7 @@ def page_record_loading(spark: SparkSession, tables_dir: str, work: str | None =
     try:
         index, store = KeyedFolderSink(f"{work}/index"), KeyedFolderSink(f"{work}/store")
         load_to_sinks(R.current_page_records(parsed), [index, store], batch_id=0)
-        R.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{work}/quarantine")
+        R.quarantined_lines(parsed).write.mode("errorifexists").parquet(f"{work}/quarantine")
         counts = R.load_counts(parsed).first()
         log.info("page load: %s", counts.asDict() if counts else {})
     finally:

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_json_batches(df: DataFrame, path: str, batch_col: str = "batch", mode: str = "overwrite", rebalance: bool = True) -> Observation:
+def write_json_batches(df: DataFrame, path: str, batch_col: str = "batch", mode: str = "errorifexists", rebalance: bool = True) -> Observation:
     """Writes ``df`` as JSON records, one folder per batch (``<path>/batch=<n>/``).
 
     With ``rebalance`` the rows are first rebalanced on the batch column: a batch's rows gather
     in one task, so each folder gets one file rather than one per input task, and adaptive
     execution still splits a batch too large for one task. Pass ``False`` when ``df`` is
     already laid out by batch. Returns an observation whose ``get`` holds ``records`` (rows
-    written) after the write.
+    written) after the write. By default an existing ``path`` is an error, never replaced.
     """
     obs = Observation("json_batches")
     out = df.hint("rebalance", batch_col) if rebalance else df
@@ -37,9 +37,10 @@ def bulk_lines(docs: DataFrame, index: str, id_col: str | None = "doc_id", doc_c
 
 
 def export_search_documents(docs: DataFrame, path: str, index: str, id_col: str | None = "doc_id", doc_col: str = "document") -> Observation:
-    """Writes newline-delimited bulk-load files; rerunning replaces them, so loading is idempotent by id."""
+    """Writes newline-delimited bulk-load files to a new folder; every document carries its id, so
+    loading the files again is idempotent."""
     obs = Observation("bulk_export")
-    bulk_lines(docs, index, id_col, doc_col).observe(obs, F.count(F.lit(1)).alias("documents")).write.mode("overwrite").text(path)
+    bulk_lines(docs, index, id_col, doc_col).observe(obs, F.count(F.lit(1)).alias("documents")).write.mode("errorifexists").text(path)
     return obs
 
 
