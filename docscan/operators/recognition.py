@@ -286,3 +286,42 @@ def explode_pages(docs: DataFrame, renderer, dpi: int = 300, quality: int = 99,
     return docs.select(F.col(name_col).alias("name"), F.col(content_col).alias("content")).mapInPandas(
         run, "doc_name string, page_index int, page_count int, content binary, error string"
     )
+
+
+# ---- a detector network through ONNX Runtime ---------------------------------------------
+
+
+class OnnxDetector:
+    """A text-detection network (EAST-style: one score map and five geometry maps at a quarter of
+    the input size) run with ONNX Runtime.
+
+    Called with the ``1 x 3 x H x W`` blob from :func:`detector_input`, it returns
+    ``(scores[1,1,H/4,W/4], geometry[1,5,H/4,W/4])``; models that emit channels last are
+    transposed. ``session`` may be given directly (anything with ``get_inputs`` and ``run``).
+    """
+
+    def __init__(self, model, scores_output: str | None = None, geometry_output: str | None = None, session=None):
+        if session is None:
+            import onnxruntime
+
+            session = onnxruntime.InferenceSession(model, providers=["CPUExecutionProvider"])
+        self.session = session
+        self.input_name = session.get_inputs()[0].name
+        self.outputs = [scores_output, geometry_output] if scores_output and geometry_output else None
+
+    def __call__(self, blob: np.ndarray):
+        input_shape = self.session.get_inputs()[0].shape
+        channels_last = len(input_shape) == 4 and input_shape[-1] == 3
+        feed = blob.transpose(0, 2, 3, 1) if channels_last else blob
+        first, second = self.session.run(self.outputs, {self.input_name: feed.astype(np.float32)})[:2]
+        maps = [np.asarray(m) for m in (first, second)]
+        if maps[0].shape[-1] in (1, 5) and maps[0].shape[1] not in (1, 5):
+            maps = [m.transpose(0, 3, 1, 2) for m in maps]
+        scores, geometry = sorted(maps, key=lambda m: m.shape[1])
+        return scores, geometry
+
+
+def onnx_detector(model, scores_output: str | None = None, geometry_output: str | None = None) -> EngineFactory:
+    """An :class:`EngineFactory` that loads the ONNX model (a path every executor can read, or the
+    model's bytes) once per task, for :func:`detect_text`."""
+    return EngineFactory(lambda: OnnxDetector(model, scores_output, geometry_output))

@@ -269,3 +269,35 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     assert text == "2026-02-02 00:36:38.6011"
     want = dt.datetime(2026, 2, 2, 0, 36, 38, 601100, tzinfo=dt.timezone.utc)
     assert epoch == int(want.timestamp() * 1_000_000)
+
+
+class _Input:
+    def __init__(self, shape):
+        self.name, self.shape = "input", shape
+
+
+class _ChannelsLastSession:
+    """An in-memory stand-in for an ONNX Runtime session of a channels-last detector."""
+
+    def get_inputs(self):
+        return [_Input([1, None, None, 3])]
+
+    def run(self, outputs, feeds):
+        x = feeds["input"]
+        n, h, w, _ = x.shape
+        scores = np.full((n, h // 4, w // 4, 1), 0.75, dtype=np.float32)
+        geometry = np.ones((n, h // 4, w // 4, 5), dtype=np.float32)
+        return [geometry, scores]
+
+
+def test_onnx_detector_adapter_and_detect_text(spark):
+    from docscan.operators.recognition import EngineFactory, OnnxDetector, detect_text, detector_input
+
+    det = OnnxDetector(None, session=_ChannelsLastSession())
+    scores, geometry = det(detector_input(np.zeros((8, 12, 1), dtype=np.uint8), 64, 32))
+    assert scores.shape == (1, 1, 8, 16) and geometry.shape == (1, 5, 8, 16)
+    pages, _ = _page_table(spark)
+    out = {r.image_name: r for r in detect_text(pages, EngineFactory(lambda: OnnxDetector(None, session=_ChannelsLastSession())), 64, 32).collect()}
+    ok = out["ok.jpg"]
+    assert (ok.rows, ok.cols, len(ok.scores), len(ok.geometry), ok.error) == (8, 16, 128, 5, None)
+    assert ok.scores[0] == 0.75 and out["cut.jpg"].error and out["cut.jpg"].scores is None
