@@ -3,8 +3,8 @@
 Page images arrive as bytes (a ``binaryFile`` listing or a table of files). Decoding runs in
 Arrow batches on the executors (``mapInPandas``); a file that is not a readable image becomes an
 error row, never a failed job. PNG is decoded here with ``zlib`` and NumPy (all colour types and
-bit depths, no interlacing); for folders of JPEG or other formats use :func:`read_images`, Spark's
-own image source.
+bit depths, no interlacing); JPEG files are checked to their end marker and sized from their
+frame header. For JPEG pixels use :func:`read_images`, Spark's own image source.
 """
 
 from __future__ import annotations
@@ -126,12 +126,65 @@ def png_pixels(data: bytes) -> np.ndarray:
     return out.reshape(height, width, channels)
 
 
+JPEG_SIGNATURE = b"\xff\xd8"
+# Start-of-frame markers (baseline, extended, progressive, lossless; Huffman and arithmetic).
+JPEG_FRAME_MARKERS = frozenset({0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF})
+
+
+def jpeg_size(data: bytes) -> tuple[int, int, int]:
+    """``(width, height, channels)`` of a JPEG after checking its structure to the end marker:
+    every segment complete, a frame header present, scan data terminated by a marker."""
+    if not data.startswith(JPEG_SIGNATURE):
+        raise ImageError("not a JPEG image")
+    pos, size = 2, None
+    while True:
+        while pos < len(data) and data[pos] == 0xFF and pos + 1 < len(data) and data[pos + 1] == 0xFF:
+            pos += 1
+        if pos + 2 > len(data) or data[pos] != 0xFF:
+            raise ImageError("truncated JPEG: missing end marker")
+        marker = data[pos + 1]
+        pos += 2
+        if marker == 0xD9:
+            if size is None:
+                raise ImageError("JPEG without a frame header")
+            return size
+        if 0xD0 <= marker <= 0xD7 or marker == 0x01:
+            continue
+        if pos + 2 > len(data):
+            raise ImageError("truncated JPEG segment")
+        length = struct.unpack(">H", data[pos : pos + 2])[0]
+        if length < 2 or pos + length > len(data):
+            raise ImageError("truncated JPEG segment")
+        if marker in JPEG_FRAME_MARKERS:
+            if length < 8:
+                raise ImageError("invalid JPEG frame header")
+            height, width, components = struct.unpack(">HHB", data[pos + 3 : pos + 8])
+            if width == 0 or height == 0 or components == 0:
+                raise ImageError("invalid JPEG frame header")
+            size = (width, height, components)
+        pos += length
+        if marker == 0xDA:
+            # Entropy-coded data runs to the next marker that is neither a stuffed 0xFF00 nor a restart.
+            while True:
+                nxt = data.find(b"\xff", pos)
+                if nxt < 0 or nxt + 1 >= len(data):
+                    raise ImageError("truncated JPEG scan data")
+                follower = data[nxt + 1]
+                if follower == 0x00 or 0xD0 <= follower <= 0xD7 or follower == 0xFF:
+                    pos = nxt + (2 if follower != 0xFF else 1)
+                    continue
+                pos = nxt
+                break
+
+
 def image_size(data: bytes | None) -> tuple[int | None, int | None, int | None, str | None]:
-    """``(width, height, channels, error)`` of image bytes; a bad file gives sizes null and an error."""
+    """``(width, height, channels, error)`` of PNG or JPEG bytes, whatever the file is named;
+    a file that is not a complete image gives sizes null and an error."""
     try:
-        if data is None:
-            raise ImageError("no content")
-        w, h, c = png_size(bytes(data))
+        if data is None or len(data) == 0:
+            raise ImageError("empty file")
+        data = bytes(data)
+        w, h, c = jpeg_size(data) if data.startswith(JPEG_SIGNATURE) else png_size(data)
         return w, h, c, None
     except ImageError as exc:
         return None, None, None, str(exc)

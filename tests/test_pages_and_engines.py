@@ -301,3 +301,23 @@ def test_onnx_detector_adapter_and_detect_text(spark):
     ok = out["ok.jpg"]
     assert (ok.rows, ok.cols, len(ok.scores), len(ok.geometry), ok.error) == (8, 16, 128, 5, None)
     assert ok.scores[0] == 0.75 and out["cut.jpg"].error and out["cut.jpg"].scores is None
+
+
+def make_jpeg_structure(width: int, height: int, components: int = 1) -> bytes:
+    """A structurally complete JPEG stream (made up for the test; its scan data is arbitrary)."""
+    def segment(marker, body):
+        return bytes([0xFF, marker]) + struct.pack(">H", len(body) + 2) + body
+
+    app0 = segment(0xE0, b"JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00")
+    sof = segment(0xC0, struct.pack(">BHHB", 8, height, width, components) + b"\x01\x11\x00" * components)
+    sos = segment(0xDA, bytes([components]) + b"\x01\x00" * components + b"\x00\x3f\x00")
+    scan = b"\x12\x34\xff\x00\x56\xff\xd0\x78"
+    return b"\xff\xd8" + app0 + sof + sos + scan + b"\xff\xd9"
+
+
+def test_jpeg_sizes_and_truncation():
+    data = make_jpeg_structure(2480, 3508, 3)
+    assert image_size(data) == (2480, 3508, 3, None)
+    for bad in (data[:-2], data[:40], b"\xff\xd8\xff\xd9"):
+        w, h, c, err = image_size(bad)
+        assert (w, h, c) == (None, None, None) and err
