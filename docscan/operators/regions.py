@@ -104,26 +104,32 @@ def detection_boxes(detections: DataFrame, min_confidence: float = MIN_CONFIDENC
 
 
 def _covers(kept: Column, box: Column, threshold: float) -> Column:
-    """True when ``kept`` covers more than ``threshold`` of ``box``'s own area (sides are x2 - x1 + 1)."""
-    w = F.greatest(F.lit(0), F.least(kept["x2"], box["x2"]) - F.greatest(kept["x1"], box["x1"]) + 1).cast("double")
-    h = F.greatest(F.lit(0), F.least(kept["y2"], box["y2"]) - F.greatest(kept["y1"], box["y1"]) + 1).cast("double")
-    area = ((box["x2"] - box["x1"] + 1).cast("double")) * ((box["y2"] - box["y1"] + 1).cast("double"))
-    return F.when(area > 0, (w * h) / area > F.lit(threshold)).otherwise(F.lit(False))
+    """True when ``kept`` covers more than ``threshold`` of ``box``'s own area (sides are x2 - x1 + 1).
+
+    Boxes that do not intersect are rejected by two integer comparisons before the exact ratio
+    is computed; ``box`` carries its area precomputed.
+    """
+    w = F.least(kept["x2"], box["x2"]) - F.greatest(kept["x1"], box["x1"]) + 1
+    h = F.least(kept["y2"], box["y2"]) - F.greatest(kept["y1"], box["y1"]) + 1
+    ratio = (w.cast("double") * h.cast("double")) / box["area"]
+    return F.when((w > 0) & (h > 0) & (box["area"] > 0), ratio > F.lit(threshold)).otherwise(F.lit(False))
 
 
 def suppress_boxes(boxes: Column, threshold: float = OVERLAP_THRESHOLD) -> Column:
     """Greedy suppression of an array of boxes: visit by score descending, then cell ascending;
     drop a box when an already kept box covers more than ``threshold`` of its area."""
-    ordered = F.transform(
-        F.sort_array(F.transform(boxes, lambda b: F.struct((-b["score"]).alias("k"), b["cell"].alias("c"), b.alias("b")))),
-        lambda s: s["b"],
-    )
+    def with_area(b):
+        area = (b["x2"] - b["x1"] + 1).cast("double") * (b["y2"] - b["y1"] + 1).cast("double")
+        return F.struct((-b["score"]).alias("k"), b["cell"].alias("c"), b.alias("b"), area.alias("area"))
+
+    ordered = F.sort_array(F.transform(boxes, with_area))
     empty = F.array().cast(T.ArrayType(BOX_TYPE))
-    return F.aggregate(
-        ordered,
-        empty,
-        lambda kept, b: F.when(F.exists(kept, lambda k: _covers(k, b, threshold)), kept).otherwise(F.concat(kept, F.array(b))),
-    )
+
+    def visit(kept, s):
+        box = F.struct(*[s["b"][f].alias(f) for f in BOX_TYPE.fieldNames()], s["area"].alias("area"))
+        return F.when(F.exists(kept, lambda k: _covers(k, box, threshold)), kept).otherwise(F.concat(kept, F.array(s["b"])))
+
+    return F.aggregate(ordered, empty, visit)
 
 
 def suppress_overlaps(df: DataFrame, col: str = "boxes", threshold: float = OVERLAP_THRESHOLD) -> DataFrame:
