@@ -13,6 +13,7 @@ KW_SCHEMA = "record_id long, medical_specialty string, keywords string"
 
 
 def test_keyword_cut_split_and_pairs(spark):
+    # Keyword strings made up for the test.
     rows = [
         (1, " A", "a / b, c,, c"),
         (2, " A", "a, b,NOTE x NOTE"),
@@ -40,6 +41,7 @@ def test_keyword_cut_split_and_pairs(spark):
 
 
 def test_ignore_case_dictionary_does_not_depend_on_case(spark):
+    # Specialties and keywords made up for the test.
     rows = [(1, " Surgery", "Knee, NOTE tail"), (2, " SURGERY", "knee/Hip note x"), (3, " surgery ", "HIP")]
     upper = [(i, s.upper(), k.upper()) for i, s, k in rows]
     a = sorted(map(tuple, K.keyword_dictionary(spark.createDataFrame(rows, KW_SCHEMA), ignore_case=True).collect()))
@@ -122,6 +124,7 @@ def plain_scores(docs, queries):
 
 
 def test_scores_match_plain_implementation_and_partitioning(spark):
+    # Documents and searches made up for the test.
     docs = {1: "Heart heart lung", 2: "The heart", 3: "lung LUNG lung knee", 4: "nothing here", 5: "knee: heart; Lung!"}
     queries = [(1, "heart"), (2, "Lung knee?"), (3, None), (4, "   "), (5, "absent"), (6, "heart"), (7, "HEART lung knee")]
     want = plain_scores(docs, queries)
