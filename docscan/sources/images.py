@@ -2,8 +2,8 @@
 
 Page images arrive as bytes (a ``binaryFile`` listing or a table of files). Decoding runs in
 Arrow batches on the executors (``mapInPandas``); a file that is not a readable image becomes an
-error row, never a failed job. PNG is decoded here with ``zlib`` and NumPy (all colour types and
-bit depths, no interlacing); JPEG files are checked to their end marker and sized from their
+error row, never a failed job. PNG is decoded here with ``zlib`` and NumPy (all colour types, bit
+depths and Adam7 interlacing); JPEG files are checked to their end marker and sized from their
 frame header. For JPEG pixels use :func:`read_images`, Spark's own image source.
 """
 
@@ -49,6 +49,21 @@ def _png_chunks(data: bytes):
         pos += 12 + length
 
 
+# Adam7 interlace passes of the PNG specification: (first column, first row, column step, row step).
+ADAM7_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def _pass_shapes(width: int, height: int, interlace: int):
+    if not interlace:
+        return [(0, 0, 1, 1, width, height)]
+    shapes = []
+    for x0, y0, dx, dy in ADAM7_PASSES:
+        w = (width - x0 + dx - 1) // dx if width > x0 else 0
+        h = (height - y0 + dy - 1) // dy if height > y0 else 0
+        shapes.append((x0, y0, dx, dy, w, h))
+    return shapes
+
+
 def _png_raw(data: bytes):
     header, idat = None, []
     for kind, body in _png_chunks(data):
@@ -59,22 +74,29 @@ def _png_raw(data: bytes):
     if header is None:
         raise ImageError("PNG without IHDR")
     width, height, depth, colour, _, _, interlace = header
-    if colour not in PNG_CHANNELS or width == 0 or height == 0:
+    if colour not in PNG_CHANNELS or width == 0 or height == 0 or interlace not in (0, 1):
         raise ImageError("invalid PNG header")
-    if interlace:
-        raise ImageError("interlaced PNG is not supported")
     channels = PNG_CHANNELS[colour]
-    stride = (width * channels * depth + 7) // 8
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise ImageError(f"corrupt PNG data: {exc}") from exc
-    if len(raw) != height * (stride + 1):
+    passes, pos = [], 0
+    for x0, y0, dx, dy, w, h in _pass_shapes(width, height, interlace):
+        if w == 0 or h == 0:
+            continue
+        stride = (w * channels * depth + 7) // 8
+        size = h * (stride + 1)
+        if pos + size > len(raw):
+            raise ImageError("PNG data size does not match its header")
+        rows = np.frombuffer(raw, dtype=np.uint8, count=size, offset=pos).reshape(h, stride + 1)
+        if rows[:, 0].max() > 4:
+            raise ImageError("invalid PNG filter type")
+        passes.append((x0, y0, dx, dy, w, h, rows))
+        pos += size
+    if pos != len(raw):
         raise ImageError("PNG data size does not match its header")
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    if rows[:, 0].max() > 4:
-        raise ImageError("invalid PNG filter type")
-    return width, height, depth, colour, channels, rows
+    return width, height, depth, colour, channels, passes
 
 
 def png_size(data: bytes) -> tuple[int, int, int]:
@@ -89,13 +111,10 @@ def _paeth(a: int, b: int, c: int) -> int:
     return a if pa <= pb and pa <= pc else (b if pb <= pc else c)
 
 
-def png_pixels(data: bytes) -> np.ndarray:
-    """Decoded pixels as ``uint8`` (``uint16`` for 16-bit) of shape ``(height, width, channels)``."""
-    width, height, depth, colour, channels, rows = _png_raw(data)
-    bpp = max(1, channels * depth // 8)
-    out = np.zeros((height, rows.shape[1] - 1), dtype=np.uint8)
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    out = np.zeros((rows.shape[0], rows.shape[1] - 1), dtype=np.uint8)
     prev = np.zeros(rows.shape[1] - 1, dtype=np.int32)
-    for y in range(height):
+    for y in range(rows.shape[0]):
         kind, line = int(rows[y, 0]), rows[y, 1:].astype(np.int32)
         if kind == 0:
             cur = line
@@ -117,6 +136,10 @@ def png_pixels(data: bytes) -> np.ndarray:
                     cur[x] = (cur[x] + _paeth(left, up, ul)) & 0xFF
         out[y] = cur
         prev = cur
+    return out
+
+
+def _samples(out: np.ndarray, width: int, height: int, depth: int, channels: int) -> np.ndarray:
     if depth == 16:
         return out.view(">u2").astype(np.uint16).reshape(height, width, channels)
     if depth < 8:
@@ -126,6 +149,18 @@ def png_pixels(data: bytes) -> np.ndarray:
     return out.reshape(height, width, channels)
 
 
+def png_pixels(data: bytes) -> np.ndarray:
+    """Decoded pixels as ``uint8`` (``uint16`` for 16-bit) of shape ``(height, width, channels)``;
+    interlaced images are reassembled from their seven passes."""
+    width, height, depth, colour, channels, passes = _png_raw(data)
+    bpp = max(1, channels * depth // 8)
+    dtype = np.uint16 if depth == 16 else np.uint8
+    image = np.zeros((height, width, channels), dtype=dtype)
+    for x0, y0, dx, dy, w, h, rows in passes:
+        image[y0::dy, x0::dx] = _samples(_unfilter(rows, bpp), w, h, depth, channels)
+    return image
+
+
 JPEG_SIGNATURE = b"\xff\xd8"
 # Start-of-frame markers (baseline, extended, progressive, lossless; Huffman and arithmetic).
 JPEG_FRAME_MARKERS = frozenset({0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF})

@@ -321,3 +321,30 @@ def test_jpeg_sizes_and_truncation():
     for bad in (data[:-2], data[:40], b"\xff\xd8\xff\xd9"):
         w, h, c, err = image_size(bad)
         assert (w, h, c) == (None, None, None) and err
+
+
+def make_interlaced_png(pixels: np.ndarray) -> bytes:
+    """An Adam7-interlaced 8-bit grey PNG of ``pixels`` (h, w, 1), every row unfiltered."""
+    passes = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+    raw = bytearray()
+    for x0, y0, dx, dy in passes:
+        sub = pixels[y0::dy, x0::dx, 0]
+        if sub.size:
+            for row in sub:
+                raw += b"\x00" + bytes(row)
+    h, w = pixels.shape[:2]
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    ihdr = struct.pack(">IIBBBBB", w, h, 8, 0, 0, 0, 1)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
+
+
+def test_interlaced_png():
+    rng = np.random.default_rng(5)
+    for shape in ((11, 13, 1), (1, 1, 1), (3, 9, 1)):
+        px = rng.integers(0, 256, size=shape, dtype=np.uint8)
+        data = make_interlaced_png(px)
+        assert np.array_equal(png_pixels(data), px)
+        assert image_size(data) == (shape[1], shape[0], 1, None)
