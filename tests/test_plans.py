@@ -54,3 +54,27 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     plan = search.term_search(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "job, marker",
+    [
+        ("page_event_duplicates", "partial_count"),
+        ("specialty_keyword_lists", "partial_collect_set"),
+        ("approx_specialty_vocabulary", "partial_approx_count_distinct"),
+        ("page_record_loading_plan", "WindowGroupLimit"),
+        ("word_position_index", "partial_collect_list"),
+    ],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, job, marker):
+    if job == "page_record_loading_plan":
+        from docscan.operators.page_records import current_page_records, parse_page_records
+        from docscan.session import read_table
+
+        df = current_page_records(parse_page_records(read_table(spark, sf001, "ocr_output")))
+    else:
+        df = JOBS[job](spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert marker in plan
+    if marker == "WindowGroupLimit":
+        assert "Partial" in plan
