@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens, tokens_of
-from docscan.session import DEFAULT_BROADCAST_ROWS, join_small, shared_dir
+from docscan.session import DEFAULT_BROADCAST_ROWS, is_small, join_checked, join_small, shared_dir
 
 # Record columns that are searched, in the order their tokens are concatenated.
 RECORD_TEXT_COLUMNS = ("description", "medical_specialty", "sample_name", "transcription", "keywords")
@@ -103,11 +103,16 @@ def query_terms(queries: DataFrame, query_col: str = "query") -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens(query_col))).alias("term"))
 
 
-def matching_postings(corpus_df: DataFrame, qterms: DataFrame) -> DataFrame:
-    """Postings (``term, doc_id, tf, doc_length``) restricted to terms some query asks for."""
+def matching_postings(corpus_df: DataFrame, qterms: DataFrame, terms_small: bool | None = None) -> DataFrame:
+    """Postings (``term, doc_id, tf, doc_length``) restricted to terms some query asks for.
+
+    ``terms_small`` passes an already made size check of ``qterms`` (which bounds its distinct
+    terms too); without it the distinct terms are counted here.
+    """
     vocab = qterms.select("term").distinct()
     words = corpus_df.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
-    hits = join_small(words, vocab, "term", "left_semi")
+    small = is_small(vocab) if terms_small is None else terms_small
+    hits = join_checked(words, vocab, "term", "left_semi", small)
     return hits.groupBy("term", "doc_id", "doc_length").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -134,10 +139,11 @@ def score_matches(corpus_df: DataFrame, qterms: DataFrame, n_docs: int) -> DataF
     # written once to the shared checkpoint folder (their size is that of the matches, not of
     # the corpus), so the corpus is tokenised once and a lost executor does not redo it.
     shared_dir(corpus_df.sparkSession)
-    hits = matching_postings(corpus_df, qterms).checkpoint(eager=True)
+    terms_small = is_small(qterms)
+    hits = matching_postings(corpus_df, qterms, terms_small).checkpoint(eager=True)
     df = hits.groupBy("term").agg(F.count("tf").alias("df"))
     weighted = hits.join(df, "term").withColumn("w", term_weight(n_docs))
-    pairs = join_small(weighted.select("term", "doc_id", "w"), qterms, "term")
+    pairs = join_checked(weighted.select("term", "doc_id", "w"), qterms, "term", "inner", terms_small)
     summed = F.aggregate(
         F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"]
     )

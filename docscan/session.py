@@ -112,9 +112,17 @@ def join_small(
     join lets adaptive execution measure the materialised side at run time and broadcast it
     only when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
+    return join_checked(large, small, on, how, is_small(small, max_rows))
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when a count proves ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_checked(large: DataFrame, small: DataFrame, on, how: str, small_proven: bool) -> DataFrame:
+    """Join, broadcasting ``small`` when ``small_proven`` says a check has bounded its size."""
+    return large.join(F.broadcast(small) if small_proven else small, on, how)
 
 
 def scalar(df: DataFrame):
