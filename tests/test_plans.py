@@ -78,3 +78,21 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, job, marker):
     assert marker in plan
     if marker == "WindowGroupLimit":
         assert "Partial" in plan
+
+
+def test_join_small_broadcasts_only_proven_small_sides(spark):
+    from docscan.session import join_small
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        proven = join_small(large, small, "k", max_rows=10)._jdf.queryExecution().executedPlan().toString()
+        unproven = join_small(large, small, "k", max_rows=5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in proven
+    assert "BroadcastHashJoin" not in unproven
