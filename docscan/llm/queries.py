@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docscan.llm import lexicon, packing, token_counts, url_rules
+from docscan.llm import jaccard, lexicon, packing, passages, token_counts, url_rules
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which rule decides about each crawled page, and how."""
     return url_rules.judge_urls(read(spark, tables_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in an earlier one, in passages of 13 words or more, and what is left."""
+    left = passages.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), size=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: five-word shingles, a similarity of 0.8 or more."""
+    return jaccard.link_documents(read(spark, tables_dir, "documents"), size=5, percent=80)
