@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docscan.llm import jaccard, lexicon, packing, passages, token_counts, url_rules
+from docscan.llm import exact, jaccard, lexicon, packing, passages, token_counts, toxicity, url_rules, vectors
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,23 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to: five-word shingles, a similarity of 0.8 or more."""
     return jaccard.link_documents(read(spark, tables_dir, "documents"), size=5, percent=80)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of those with equal texts."""
+    found = exact.find_copies(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a network trained on the labelled ones that aren't held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.train_on_labels(docs, read(spark, tables_dir, "labels")))
+    return scored.select(
+        "row.doc_id", toxicity.is_held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each vector belongs to, within its label."""
+    return vectors.link_vectors(read(spark, tables_dir, "embeddings"), least=0.93)

@@ -46,7 +46,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([one, np.cumprod(np.full(size, b, np.uint64))]) for b in (BASE, INVERSE))
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The bytes and text offsets of successive texts, about ``CHUNK_BYTES`` at once."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -58,17 +58,26 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def _word_codes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, and how many words each text has."""
     inside = np.append(~WHITE[data], False)
     begins = inside & ~np.append(False, inside[:-1])
     begins[offsets[:-1]] = inside[offsets[:-1]]
     ends = ~inside[1:] | begins[1:]
     ends[offsets[1:][offsets[1:] > 0] - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends & inside[:-1]) + 1
-    up, down = _powers(1 << max(len(data), CHUNK_BYTES * 2).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum(codes[data] * up[: len(data)]))
-    counts = np.diff(np.searchsorted(start, offsets))
-    return mix((sums[end] - sums[start]) * down[start]), counts
+    return start, end, np.diff(np.searchsorted(start, offsets))
+
+
+class SpanCodes:
+    """Codes of any spans of some bytes, from running sums over them."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray):
+        up, self.down = _powers(1 << max(len(data), CHUNK_BYTES * 2).bit_length())
+        self.sums = np.append(np.uint64(0), np.cumsum(codes[data] * up[: len(data)]))
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
 
 def _window_keys(words: np.ndarray, counts: np.ndarray, size: int, short: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +105,9 @@ def text_windows(texts: pa.Array, size: int, short: bool = False, lower: bool =
     """
     codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
     parts = []
-    for data, offsets in _chunks(texts):
-        words, counts = _word_codes(data, offsets, codes)
+    for data, offsets in text_chunks(texts):
+        start, end, counts = word_spans(data, offsets)
+        words = SpanCodes(data, codes)(start, end)
         parts.append((*_window_keys(words, counts, size, short), counts))
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
