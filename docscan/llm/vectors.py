@@ -23,13 +23,13 @@ COMPARED = 2048  # rows of a bucket that are compared at once
 def fit_rotation(vectors: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """The mean of the sample and the rotation that loses least when coordinates become signs."""
     mean = vectors.mean(axis=0)
-    _, _, axes = np.linalg.svd(vectors - mean, full_matrices=True)
-    projected = (vectors - mean) @ axes.T
+    _, axes = np.linalg.eigh((vectors - mean).T @ (vectors - mean))
+    projected = (vectors - mean) @ axes
     rotation = np.linalg.qr(np.random.default_rng(3).standard_normal((vectors.shape[1],) * 2))[0]
     for _ in range(rounds):
         u, _, v = np.linalg.svd(np.sign(projected @ rotation).T @ projected)
         rotation = (u @ v).T
-    return mean, axes.T @ rotation
+    return mean, axes @ rotation
 
 
 def code_parts(vectors: np.ndarray, mean: np.ndarray, rotation: np.ndarray) -> np.ndarray:
