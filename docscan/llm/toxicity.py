@@ -20,6 +20,7 @@ BUCKETS, WIDTH, HIDDEN = 1 << 14, 12, 8
 PIECES = (None, 3, 5, 7, -3, -5)
 SAMPLE = 1000  # labelled documents of each class that the network is trained on at most
 BATCH_WINDOWS = 2048
+SCORED_ROWS = 500  # texts whose words are held at once
 THRESHOLD = 0.3
 
 
@@ -214,7 +215,9 @@ def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> Dat
 
     def score(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "score": shared.value.score(batch["text"])})
+            for first in range(0, len(batch), SCORED_ROWS):
+                part = batch.slice(first, SCORED_ROWS)
+                yield pa.RecordBatch.from_pydict({"row": part["row"], "score": shared.value.score(part["text"])})
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
