@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from docscan.llm.bpe import ByteBpe, load_bpe, tokenizer_file, word_pattern
 LEXICON_WORDS = 100_000
 # Distinct words that a counting task holds before it passes their counts on.
 COUNTED_WORDS = 200_000
+# Texts whose words a task holds at once.
+ENCODED_ROWS = 1500
 
 
 class MergeTable:
@@ -216,6 +219,10 @@ class Encoder:
         return [b"".join(map(found.__getitem__, s)) for s in split]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, ENCODED_ROWS) for batch in batches for first in range(0, len(batch), ENCODED_ROWS))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text", words: int = LEXICON_WORDS) -> DataFrame:
     """One row per input row: ``key`` and ``ids``, the token ids as little-endian 32-bit integers.
 
@@ -227,9 +234,9 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_
 
     def encode(batches):
         encoder = Encoder(load_bpe(path), _transducer(lexicon), _merge_table(path))
-        for batch in batches:
-            ids = encoder.encode(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_pydict({key: batch["key"], "ids": pa.array(ids, pa.binary())})
+        for part in _slices(batches):
+            ids = encoder.encode(part["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({key: part["key"], "ids": pa.array(ids, pa.binary())})
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInArrow(encode, f"{key} {docs.schema[key].dataType.simpleString()}, ids binary")
@@ -244,8 +251,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None, key: str = "doc
 
     def decode(batches):
         piece = load_bpe(path).bytes.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(piece, np.frombuffer(i.as_buffer(), "<u4").tolist())).decode(errors="replace") for i in batch["ids"]]
-            yield pa.RecordBatch.from_pydict({key: batch[key], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
+        for part in _slices(batches):
+            texts = [b"".join(map(piece, np.frombuffer(i.as_buffer(), "<u4").tolist())).decode(errors="replace") for i in part["ids"]]
+            yield pa.RecordBatch.from_pydict({key: part[key], "ids": part["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select(key, "ids").mapInArrow(decode, f"{key} {encoded.schema[key].dataType.simpleString()}, ids binary, text string")
