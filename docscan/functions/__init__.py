@@ -1,45 +0,0 @@
-"""Column expressions shared by the operators; all run inside the JVM."""
-
-from docscan.functions.encoding import base64_unbroken, strip_bytes_wrapper, timestamp_text
-from docscan.functions.names import (
-    IMAGE_FOLDER,
-    IMAGE_SUFFIX,
-    document_name,
-    file_name,
-    in_image_folder,
-    page_doc_name,
-    page_image_name,
-    page_number,
-    resolves_under,
-)
-from docscan.functions.text import (
-    TOKEN_PATTERN,
-    ascii_clean,
-    fold_layout_space,
-    is_blank,
-    tokens,
-    tokens_of,
-    word_term,
-)
-
-__all__ = [
-    "IMAGE_FOLDER",
-    "IMAGE_SUFFIX",
-    "TOKEN_PATTERN",
-    "ascii_clean",
-    "base64_unbroken",
-    "document_name",
-    "file_name",
-    "fold_layout_space",
-    "in_image_folder",
-    "is_blank",
-    "page_doc_name",
-    "page_image_name",
-    "page_number",
-    "resolves_under",
-    "strip_bytes_wrapper",
-    "timestamp_text",
-    "tokens",
-    "tokens_of",
-    "word_term",
-]

@@ -19,7 +19,9 @@ def _col(c) -> Column:
 
 def tokens(text) -> Column:
     """Lower-cased maximal runs of letters and digits, in text order; null text gives []."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
+    runs = F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
+    # Lower-casing comes second: it can add characters that end a run.
+    return F.coalesce(F.transform(runs, F.lower), F.array().cast("array<string>"))
 
 
 def tokens_of(*texts) -> Column:

@@ -34,8 +34,6 @@ def assign_ids(keys: DataFrame, key: str, id_col: str = "id", partitions: int |
     counts = {r["p"]: r["count"] for r in ranged.groupBy(part.alias("p")).count().collect()}
     if not counts:
         return ranged.withColumn(id_col, F.lit(None).cast("long"))
-    order = sorted(counts)
-    offsets = dict(zip(order, [0, *accumulate(counts[p] for p in order)]))
-    offset_of = F.create_map(*[x for p in order for x in (F.lit(p), F.lit(offsets[p]).cast("long"))])
+    offsets = F.lit([0, *accumulate(counts.get(p, 0) for p in range(max(counts)))]).cast("array<long>")
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
-    return ranged.withColumn(id_col, (F.element_at(offset_of, part) + position).cast("long"))
+    return ranged.withColumn(id_col, (F.get(offsets, part) + position).cast("long"))

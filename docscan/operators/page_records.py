@@ -15,10 +15,21 @@ from docscan.functions.names import file_name, page_doc_name
 from docscan.operators.ids import assign_ids
 
 
+# Longest text that is parsed. The parser gives up on much longer ones, which must not pass for broken lines.
+MAX_JSON_CHARS = 100_000_000
+
+
 def json_object(text) -> Column:
-    """The text parsed as a JSON variant when it is a JSON object, else null."""
-    v = F.try_parse_json(F.col(text) if isinstance(text, str) else text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The text parsed as a JSON variant when it is exactly one JSON object, else null.
+
+    The parser stops after the first value. So the text is put into an object whose last member
+    only comes back when nothing but one value stood before it. A text beyond ``MAX_JSON_CHARS``
+    fails the job, so that no page is taken for a broken line.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    text = F.when(F.length(text) > MAX_JSON_CHARS, F.raise_error(F.lit("a JSON line is too long to be parsed"))).otherwise(text)
+    whole = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":"#end#"}')), "value variant, end string", {"maxStringLen": str(2**31 - 1)})
+    return F.when((whole["end"] == "#end#") & F.schema_of_variant(whole["value"]).startswith("OBJECT"), whole["value"])
 
 
 def string_member(obj: Column, name: str) -> Column:

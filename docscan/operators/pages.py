@@ -36,7 +36,7 @@ def name_documents(records: DataFrame) -> DataFrame:
 def wrap_lines(text, line_chars: int = LINE_CHARS) -> Column:
     """Array of lines: greedy fill of whole words; empty text gives one empty line."""
     folded = fold_layout_space(text)
-    pattern = rf"([^ ].{{0,{line_chars - 1}}}|[^ ]+)(?: |$)"
+    pattern = rf"([^ ][\s\S]{{0,{line_chars - 1}}}|[^ ]+)(?: |\z)"
     lines = F.regexp_extract_all(folded, F.lit(pattern), 1)
     return F.when(F.size(lines) == 0, F.array(F.lit(""))).otherwise(lines)
 
@@ -53,14 +53,16 @@ def text_lines(df: DataFrame, text_col: str = "transcription", line_chars: int =
 
 def paginate_text(df: DataFrame, text_col: str = "transcription", line_chars: int = LINE_CHARS, page_lines: int = PAGE_LINES, keep=("record_id", "doc_name")) -> DataFrame:
     """One row per page: ``page_index, page_count, page_text`` (lines joined by '\\n')."""
-    lines = wrap_lines(text_col, line_chars)
+    # One row holding the array: the text is wrapped once, not again for each page.
+    wrapped = df.select(*keep, F.explode(F.array(wrap_lines(text_col, line_chars))).alias("_lines"))
+    lines = F.col("_lines")
     n_pages = F.floor((F.size(lines) + page_lines - 1) / page_lines).cast("int")
     pages = F.transform(
         F.sequence(F.lit(0), n_pages - 1),
         lambda p: F.array_join(F.slice(lines, p * page_lines + 1, F.lit(page_lines)), "\n"),
     )
     return (
-        df.select(*keep, pages.alias("_pages"))
+        wrapped.select(*keep, F.explode(F.array(pages)).alias("_pages"))
         .select(*keep, F.size("_pages").alias("page_count"), F.posexplode("_pages").alias("page_index", "page_text"))
         .select(*keep, "page_index", "page_count", "page_text")
     )

@@ -110,7 +110,9 @@ def matching_postings(corpus_df: DataFrame, qterms: DataFrame, terms_small: bool
     terms too); without it the distinct terms are counted here.
     """
     vocab = qterms.select("term").distinct()
-    words = corpus_df.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
+    # Wrapped once more, the tokens are computed once: Spark filters on the size of what it explodes.
+    pinned = corpus_df.select("doc_id", "doc_length", F.explode(F.array("tokens")).alias("tokens"))
+    words = pinned.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
     small = is_small(vocab) if terms_small is None else terms_small
     hits = join_checked(words, vocab, "term", "left_semi", small)
     return hits.groupBy("term", "doc_id", "doc_length").agg(F.count(F.lit(1)).alias("tf"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docscan.operators import page_records as R
 from docscan.session import new_work_dir, read_table, table_glob
@@ -45,7 +46,9 @@ def page_record_loading(spark: SparkSession, tables_dir: str, work: str | None =
     try:
         index, store = KeyedFolderSink(f"{work}/index"), KeyedFolderSink(f"{work}/store")
         load_to_sinks(R.current_page_records(parsed), [index, store], batch_id=0)
-        R.quarantined_lines(parsed).write.mode("errorifexists").parquet(f"{work}/quarantine")
+        # Like the sinks, a repeated load replaces what this batch wrote.
+        bad = R.quarantined_lines(parsed).withColumn("batch", F.lit(0))
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{work}/quarantine")
         counts = R.load_counts(parsed).first()
         log.info("page load: %s", counts.asDict() if counts else {})
     finally:

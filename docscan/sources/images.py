@@ -221,7 +221,7 @@ def image_size(data: bytes | None) -> tuple[int | None, int | None, int | None,
         data = bytes(data)
         w, h, c = jpeg_size(data) if data.startswith(JPEG_SIGNATURE) else png_size(data)
         return w, h, c, None
-    except ImageError as exc:
+    except (ImageError, struct.error) as exc:
         return None, None, None, str(exc)
 
 
@@ -280,10 +280,14 @@ def read_bytes_by_name(df: DataFrame, root: str, name_col: str = "image_name") -
                 if not _canonical(name):
                     contents.append(None)
                     continue
+                path = base_path.rstrip("/") + "/" + name
                 try:
-                    with base_fs.open_input_stream(base_path.rstrip("/") + "/" + name) as f:
+                    with base_fs.open_input_stream(path) as f:
                         contents.append(f.read())
                 except (OSError, ValueError):
+                    # Only a missing file is a missing page; after any other fault the task is tried again.
+                    if "\0" not in name and base_fs.get_file_info(path).is_file:
+                        raise
                     contents.append(None)
             yield pdf.assign(content=pd.Series(contents, dtype=object))
 

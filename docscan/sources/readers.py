@@ -50,7 +50,7 @@ def read_records(spark: SparkSession, path: str, header: bool = True, schema: T.
 def _field_pattern(sep: str) -> str:
     s = "\\t" if sep == "\t" else "\\" + sep if sep in ".^$*+?()[]{}|\\" else sep
     # Possessive runs keep Java's matcher from recursing once per character of a long field.
-    return f'(?:^|{s})("(?:[^"]++|"")*+"|[^{s}]*+)'
+    return f'{s}("(?:[^"]++|"")*+"|[^{s}]*+)'
 
 
 def unquote_field(field) -> Column:
@@ -64,7 +64,8 @@ def unquote_field(field) -> Column:
 def read_field_arrays(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Headerless delimited lines → ``fields``: one array of unquoted values per line."""
     lines = spark.read.text(path)
-    raw = F.regexp_extract_all(F.col("value"), F.lit(_field_pattern(sep)), 1)
+    # With a separator before the first field too, no match is empty and none is skipped.
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), F.col("value")), F.lit(_field_pattern(sep)), 1)
     return lines.select(F.transform(raw, unquote_field).alias("fields"))
 
 
