@@ -61,6 +61,20 @@ def orphan_events(parsed: DataFrame, files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def pages_without_text(listing: DataFrame, texts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``image_name, announcements``: listed pages that have no recognised text yet.
+
+    ``texts`` holds the current records' ``image_name, ocr_text`` (an empty text counts: a page may
+    be blank), ``parsed`` the announcements, which are counted per name before they are joined.
+    """
+    done = texts.filter(F.col("ocr_text").isNotNull()).select("image_name")
+    announced = parsed.groupBy("image_name").agg(F.count(F.lit(1)).alias("announcements"))
+    open_pages = listing.select("image_name").join(done, "image_name", "left_anti")
+    return open_pages.join(announced, "image_name", "left").select(
+        "image_name", F.coalesce("announcements", F.lit(0)).cast("long").alias("announcements")
+    )
+
+
 def late_events(parsed: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:
     """Messages whose time is earlier than that of some message before them in the same partition.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docscan.functions.text import tokens
+
 # Text from which keyword strings are cut as boilerplate (case-sensitive, also inside words).
 NOTE_MARKER = "NOTE"
 
@@ -65,6 +67,23 @@ def keyword_lists(pairs: DataFrame, specialty: str = "medical_specialty") -> Dat
     )
 
 
+def shared_keywords(df: DataFrame, specialty: str = "medical_specialty", col: str = "keywords") -> DataFrame:
+    """``keyword, specialties, n``: keywords that at least two specialties use, whatever their case."""
+    pairs = distinct_keywords(df, specialty, col).select(
+        F.lower("keyword").alias("keyword"), F.trim(F.lower(specialty)).alias("specialty")
+    )
+    sets = pairs.groupBy("keyword").agg(F.sort_array(F.collect_set("specialty")).alias("specialties"))
+    return sets.withColumn("n", F.size("specialties").cast("long")).filter(F.col("n") >= 2)
+
+
+def keyword_phrases(df: DataFrame, col: str = "keywords") -> DataFrame:
+    """``phrase, words``: each keyword as its search tokens joined by one space, and their number."""
+    keywords = df.select(F.explode(keyword_parts(cut_at_marker(col))).alias("keyword")).distinct()
+    words = keywords.select(tokens("keyword").alias("tokens"))
+    phrases = words.select(F.array_join("tokens", " ").alias("phrase"), F.size("tokens").alias("words"))
+    return phrases.filter(F.col("words") > 0).distinct()
+
+
 def keyword_json(lists: DataFrame, specialty: str = "medical_specialty") -> DataFrame:
     """``specialty, keyword_json``: each list rendered as a one-member JSON object."""
     return lists.select(specialty, F.to_json(F.create_map(F.col(specialty), F.col("keywords"))).alias("keyword_json"))

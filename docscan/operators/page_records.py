@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docscan.functions.encoding import strip_bytes_wrapper, utc_timestamp
 from docscan.functions.names import file_name, page_doc_name
 from docscan.operators.ids import assign_ids
+from docscan.session import store
 
 
 # Longest text that is parsed. The parser gives up on much longer ones, which must not pass for broken lines.
@@ -78,6 +79,27 @@ def current_page_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def current_page_texts(parsed: DataFrame) -> DataFrame:
+    """``image_name, timestamp, ocr_text`` of the current record of each image, for jobs that need no images.
+
+    The same records as :func:`current_page_records`, but whole lines, which hold the images, are
+    compared and shuffled only for names whose latest time and file come with different texts.
+    """
+    latest = Window.partitionBy("image_name").orderBy(F.col("event_time").desc_nulls_last(), F.col("file").desc())
+    narrow = parsed.filter(is_loadable()).select("image_name", "event_time", "file", F.struct("ocr_text").alias("found"))
+    last = narrow.withColumn("_rank", F.rank().over(latest)).filter(F.col("_rank") == 1)
+    per_name = last.groupBy("image_name").agg(
+        F.first("event_time").alias("timestamp"), F.min("found").alias("least"), F.max("found").alias("most")
+    )
+    per_name = store(per_name, "page-texts")
+    agree = F.col("least").eqNullSafe(F.col("most"))
+    tied = store(per_name.filter(~agree).select("image_name"), "tied-pages")
+    by_line = current_page_records(parsed.join(tied, "image_name", "left_semi"))
+    return per_name.filter(agree).select("image_name", "timestamp", "most.ocr_text").unionByName(
+        by_line.select("image_name", "timestamp", "ocr_text")
+    )
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with their file."""
     return parsed.filter(~is_loadable()).select("file", "line")
@@ -94,13 +116,15 @@ def load_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def record_batches(pages: DataFrame, docs_per_batch: int = 5) -> DataFrame:
+def record_batches(pages: DataFrame, docs_per_batch: int = 5, names: DataFrame | None = None) -> DataFrame:
     """Adds ``doc_name`` and ``batch``: documents numbered from 0 by name, ``docs_per_batch`` per batch.
 
-    Every page lands in exactly one batch and only the last batch may be short.
+    Every page lands in exactly one batch and only the last batch may be short. ``names`` may give
+    the pages' ``image_name`` from a cheaper source than ``pages``.
     """
-    named = pages.withColumn("doc_name", page_doc_name(file_name("image_name")))
-    numbered = assign_ids(named.select("doc_name").distinct(), "doc_name", id_col="doc_number")
+    doc_name = page_doc_name(file_name("image_name")).alias("doc_name")
+    named = pages.select("*", doc_name)
+    numbered = assign_ids((pages if names is None else names).select(doc_name).distinct(), "doc_name", id_col="doc_number")
     return named.join(numbered, "doc_name").withColumn(
         "batch", F.floor(F.col("doc_number") / F.lit(docs_per_batch)).cast("long")
     ).drop("doc_number")

@@ -201,6 +201,7 @@ def recognize_regions(
     name_col: str = "image_name",
     content_col: str = "content",
     image_folder: str = "data/image/",
+    decode=png_pixels,
 ) -> DataFrame:
     """Text inside each region, read from the original image: ``image_name, region, x1, y1, x2, y2, text, error``.
 
@@ -213,7 +214,8 @@ def recognize_regions(
 
     ``images`` is a table of image bytes (joined by name) or, as a string, the scan root: each
     image is then read from ``root + image_folder + image_name`` inside the task that crops it,
-    so no pixels are shuffled.
+    so no pixels are shuffled. ``decode`` turns an image's bytes into pixels of shape
+    ``(height, width, channels)``; the default reads PNG, so pass a decoder for pages in other formats.
     """
     if "boxes" in regions.columns:
         boxes = regions.select("image_name", "boxes")
@@ -234,7 +236,7 @@ def recognize_regions(
             rows = []
             for name, content, bxs in zip(pdf["image_name"], pdf["content"], pdf["boxes"]):
                 try:
-                    pixels, image_error = png_pixels(bytes(content)), None
+                    pixels, image_error = decode(bytes(content)), None
                 except Exception as exc:
                     pixels, image_error = None, _error(exc)
                 for b in bxs:

@@ -10,9 +10,8 @@ Several terms in one query mean OR. Scores are rounded to 6 decimals before rank
 
 Scale notes: tokenising, per-document term counts and the filter to query terms run without a
 shuffle; the per-document term counts are combined map-side before the one shuffle on
-``(doc_id, term)``; document frequencies are counted only for query terms; the query-term side
-is broadcast only after a count proves it small, and joins between computed sides are left to
-adaptive execution, which broadcasts a side only once it has measured it.
+``(doc_id, term)``; document frequencies are counted only for query terms. Query terms are stored
+first, so that the planner broadcasts them only when their measured size allows it.
 """
 
 from __future__ import annotations
@@ -21,42 +20,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens, tokens_of
-from docscan.session import DEFAULT_BROADCAST_ROWS, is_small, join_checked, join_small, shared_dir
+from docscan.session import store
 
 # Record columns that are searched, in the order their tokens are concatenated.
 RECORD_TEXT_COLUMNS = ("description", "medical_specialty", "sample_name", "transcription", "keywords")
 
 
-def id_counts(records: DataFrame, key: str = "record_id") -> tuple[int, int]:
-    """``(distinct ids, ids held more than once)`` in one aggregation over the id column."""
-    per_id = records.groupBy(key).count()
-    row = per_id.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("count") > 1, 1)).alias("repeated")).first()
-    return int(row["n"]), int(row["repeated"])
-
-
-def distinct_records(
-    records: DataFrame,
-    key: str = "record_id",
-    max_repeated: int = DEFAULT_BROADCAST_ROWS,
-    repeated_ids: int | None = None,
-) -> DataFrame:
+def distinct_records(records: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per record id, where rows sharing an id are copies of one record.
 
-    Ids are counted first on the id column alone. When a count proves the repeated ids few
-    enough to broadcast, rows with a unique id pass through where they are, without any shuffle,
-    and only the copies are de-duplicated (collapsing map-side first, so an id copied very many
-    times costs one row per task). Otherwise every row is shuffled by id once. ``repeated_ids``
-    passes a count already known (see :func:`id_counts`) to skip the check's own job.
+    Repeated ids are found on the id column alone. Rows with a unique id then pass through where
+    they are as long as the repeated ids are few enough to broadcast, and only the copies are
+    shuffled (collapsed map-side first, so an id copied very many times costs one row per task).
     """
-    repeated = records.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    if repeated_ids is None:
-        repeated_ids = repeated.limit(max_repeated + 1).count()
-    if repeated_ids > max_repeated:
-        return shuffled_distinct_records(records, key)
-    ids = F.broadcast(repeated)
-    once = records.join(ids, key, "left_anti")
-    copies = records.join(ids, key, "left_semi").dropDuplicates([key])
-    return once.unionByName(copies)
+    repeated = store(records.groupBy(key).count().filter(F.col("count") > 1).select(key), "repeated-ids")
+    once = records.join(repeated, key, "left_anti")
+    return once.unionByName(records.join(repeated, key, "left_semi").dropDuplicates([key]))
 
 
 def shuffled_distinct_records(records: DataFrame, key: str = "record_id") -> DataFrame:
@@ -74,13 +53,16 @@ def corpus(docs: DataFrame, id_col, text_cols) -> DataFrame:
     )
 
 
-def term_counts(corpus_df: DataFrame) -> DataFrame:
-    """Postings without document frequency: ``term, doc_id, tf, doc_length``."""
-    return (
-        corpus_df.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
-        .groupBy("term", "doc_id", "doc_length")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+def corpus_words(corpus_df: DataFrame) -> DataFrame:
+    """``doc_id, doc_length, term``: one row per token."""
+    # Wrapped once more, the tokens are computed once: Spark filters on the size of what it explodes.
+    pinned = corpus_df.select("doc_id", "doc_length", F.explode(F.array("tokens")).alias("tokens"))
+    return pinned.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
+
+
+def count_terms(words: DataFrame) -> DataFrame:
+    """Postings without document frequency: ``term, doc_id, doc_length, tf``."""
+    return words.groupBy("term", "doc_id", "doc_length").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def with_document_frequency(postings: DataFrame) -> DataFrame:
@@ -95,7 +77,7 @@ def with_document_frequency(postings: DataFrame) -> DataFrame:
 
 def build_index(corpus_df: DataFrame) -> DataFrame:
     """The searchable term index: ``term, doc_id, tf, doc_length, df``."""
-    return with_document_frequency(term_counts(corpus_df))
+    return with_document_frequency(count_terms(corpus_words(corpus_df)))
 
 
 def query_terms(queries: DataFrame, query_col: str = "query") -> DataFrame:
@@ -103,25 +85,15 @@ def query_terms(queries: DataFrame, query_col: str = "query") -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens(query_col))).alias("term"))
 
 
-def matching_postings(corpus_df: DataFrame, qterms: DataFrame, terms_small: bool | None = None) -> DataFrame:
-    """Postings (``term, doc_id, tf, doc_length``) restricted to terms some query asks for.
-
-    ``terms_small`` passes an already made size check of ``qterms`` (which bounds its distinct
-    terms too); without it the distinct terms are counted here.
-    """
-    vocab = qterms.select("term").distinct()
-    # Wrapped once more, the tokens are computed once: Spark filters on the size of what it explodes.
-    pinned = corpus_df.select("doc_id", "doc_length", F.explode(F.array("tokens")).alias("tokens"))
-    words = pinned.select("doc_id", "doc_length", F.explode("tokens").alias("term"))
-    small = is_small(vocab) if terms_small is None else terms_small
-    hits = join_checked(words, vocab, "term", "left_semi", small)
-    return hits.groupBy("term", "doc_id", "doc_length").agg(F.count(F.lit(1)).alias("tf"))
+def matching_postings(corpus_df: DataFrame, qterms: DataFrame) -> DataFrame:
+    """Postings (``term, doc_id, doc_length, tf``) restricted to terms some query asks for."""
+    return count_terms(corpus_words(corpus_df).join(qterms.select("term"), "term", "left_semi"))
 
 
 def match_documents(corpus_df: DataFrame, qterms: DataFrame) -> DataFrame:
     """``query_id, doc_id``: documents holding at least one term of each query."""
-    hits = matching_postings(corpus_df, qterms)
-    return join_small(hits.select("term", "doc_id"), qterms, "term").select("query_id", "doc_id").distinct()
+    qterms = store(qterms, "query-terms")
+    return matching_postings(corpus_df, qterms).join(qterms, "term").select("query_id", "doc_id").distinct()
 
 
 def term_weight(n_docs: int) -> F.Column:
@@ -135,17 +107,13 @@ def score_matches(corpus_df: DataFrame, qterms: DataFrame, n_docs: int) -> DataF
 
     Per-term weights are added in term order, so the floating-point sum is the same whatever the
     partitioning; the list summed holds one entry per query term, which the query text bounds.
-    The matching postings are materialised once (``checkpoint``), an eager job.
+    The matching postings feed both the document frequencies and the weights, so they are stored:
+    their size is that of the matches, not of the corpus, which is tokenised once.
     """
-    # The matching postings feed both the document frequencies and the weights: they are
-    # written once to the shared checkpoint folder (their size is that of the matches, not of
-    # the corpus), so the corpus is tokenised once and a lost executor does not redo it.
-    shared_dir(corpus_df.sparkSession)
-    terms_small = is_small(qterms)
-    hits = matching_postings(corpus_df, qterms, terms_small).checkpoint(eager=True)
+    qterms = store(qterms, "query-terms")
+    hits = store(matching_postings(corpus_df, qterms), "matching-postings")
     df = hits.groupBy("term").agg(F.count("tf").alias("df"))
-    weighted = hits.join(df, "term").withColumn("w", term_weight(n_docs))
-    pairs = join_checked(weighted.select("term", "doc_id", "w"), qterms, "term", "inner", terms_small)
+    pairs = hits.join(df, "term").withColumn("w", term_weight(n_docs)).select("term", "doc_id", "w").join(qterms, "term")
     summed = F.aggregate(
         F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"]
     )
@@ -176,8 +144,6 @@ def search_summary(scored: DataFrame, queries: DataFrame) -> DataFrame:
 
 # Hash buckets of terms in a stored index; each bucket is one folder of term-sorted files.
 INDEX_BUCKETS = 64
-# Query-term sets up to this size are pushed to the Parquet reader as a literal list.
-LITERAL_TERMS = 10_000
 
 
 def term_bucket(term, buckets: int = INDEX_BUCKETS) -> F.Column:
@@ -187,13 +153,13 @@ def term_bucket(term, buckets: int = INDEX_BUCKETS) -> F.Column:
 
 def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_BUCKETS) -> None:
     """Writes postings (``term, doc_id, tf, doc_length, df``) partitioned by term bucket and sorted
-    by term within each file, plus the corpus size, so a search reads only the buckets (and,
-    through Parquet statistics, the row groups) of the terms it asks for."""
-    # Range partitioning on (bucket, term) spreads a large bucket over many tasks and leaves every
-    # file sorted by term, so Parquet statistics on the term skip row groups at search time.
+    by term within each file, plus the corpus size, so a search reads only the buckets of the terms
+    it asks for."""
+    # Ranges over (bucket, term, document) spread a large bucket, and a term found in every document,
+    # over many tasks, and leave every file sorted by term.
     (
         index.withColumn("term_bucket", term_bucket("term", buckets))
-        .repartitionByRange("term_bucket", "term")
+        .repartitionByRange("term_bucket", "term", "doc_id")
         .sortWithinPartitions("term_bucket", "term", "doc_id")
         .write.mode("errorifexists")
         .partitionBy("term_bucket")
@@ -207,20 +173,13 @@ def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_B
 def search_index(spark, path: str, qterms: DataFrame) -> DataFrame:
     """``query_id, doc_id, score`` from a stored index: the same scores as :func:`score_matches`.
 
-    The query terms' buckets (at most ``buckets`` values) are computed first; the postings are
-    read with a filter on those bucket values, which Spark turns into partition pruning, and,
-    when a count proves the query terms few, with the terms themselves, which Parquet statistics
-    turn into row-group skipping. The postings are then joined on the term.
+    The query terms' buckets (at most ``buckets`` values) are computed first; Spark turns the filter
+    on them into partition pruning. No text is read.
     """
     stats = spark.read.parquet(f"{path}/stats").first()
-    wanted = qterms.withColumn("term_bucket", term_bucket("term", stats.buckets))
-    buckets = [r.term_bucket for r in wanted.select("term_bucket").distinct().collect()]
+    qterms = store(qterms, "query-terms")
+    buckets = [r.b for r in qterms.select(term_bucket("term", stats.buckets).alias("b")).distinct().collect()]
     postings = spark.read.parquet(f"{path}/postings").filter(F.col("term_bucket").isin(buckets))
-    terms = qterms.select("term").distinct()
-    if terms.limit(LITERAL_TERMS + 1).count() <= LITERAL_TERMS:
-        # Few enough to name: the filter reaches the Parquet reader, which skips row groups.
-        postings = postings.filter(F.col("term").isin([r.term for r in terms.collect()]))
-    weighted = postings.withColumn("w", term_weight(stats.n_docs)).select("term", "doc_id", "w")
-    pairs = join_small(weighted, qterms, "term")
+    pairs = postings.withColumn("w", term_weight(stats.n_docs)).select("term", "doc_id", "w").join(qterms, "term")
     summed = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"])
     return pairs.groupBy("query_id", "doc_id").agg(F.round(summed, 6).alias("score"))

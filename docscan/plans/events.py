@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from docscan.functions.names import IMAGE_FOLDER, IMAGE_SUFFIX, page_doc_name
 from docscan.operators import events as E
-from docscan.operators.page_records import current_page_records, parse_page_records
+from docscan.operators.page_records import current_page_texts, parse_page_records
 from docscan.operators.pages import list_page_files
-from docscan.session import new_work_dir, read_table, table_glob
+from docscan.session import new_work_dir, read_table, store, table_glob
 from docscan.streaming.pages import page_stream_rows, publish_page_events, read_page_events, write_page_stream
 
 SCAN_ROOT = "file:/srv/scans/"
@@ -61,7 +61,7 @@ def record_ocr_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: page files, how many were announced and how many have recognised text."""
     listing = _listing(spark, tables_dir).select(F.concat(F.lit(IMAGE_FOLDER), F.col("name")).alias("image_name"), "name")
     announced = E.parse_page_events(_events(spark, tables_dir)).select("image_name").filter(F.col("image_name").isNotNull()).distinct()
-    pages = current_page_records(parse_page_records(read_table(spark, tables_dir, "ocr_output")))
+    pages = current_page_texts(parse_page_records(read_table(spark, tables_dir, "ocr_output")))
     text_present = F.regexp_replace(F.coalesce("ocr_text", F.lit("")), r"[\s\f]+", "") != ""
     recognised = pages.filter(text_present).select("image_name")
     flagged = (
@@ -74,6 +74,21 @@ def record_ocr_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_backfill(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Announces again every page image that still lacks recognised text.
+
+    Returns those pages with the number of their earlier announcements. The messages go to a folder
+    of JSON lines, or to the topic as for :func:`page_event_publish`.
+    """
+    listing = E.publish_page_events(_listing(spark, tables_dir))
+    texts = current_page_texts(parse_page_records(read_table(spark, tables_dir, "ocr_output")))
+    # Stored, so that exactly the pages returned are announced.
+    pages = store(E.pages_without_text(listing, texts, E.parse_page_events(_events(spark, tables_dir))), "backfill")
+    messages = pages.select(F.to_json(F.struct("image_name")).alias("value"))
+    publish_page_events(messages, out_path or new_work_dir(spark, "page-topic"), fmt="json")
+    return pages
+
+
 def page_stream_sink(spark: SparkSession, tables_dir: str, out_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Streams the page topic into a JSON-lines folder (time as text) and returns the sink's content.
 

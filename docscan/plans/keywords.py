@@ -43,6 +43,11 @@ def specialty_keyword_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.keyword_lists(pairs)
 
 
+def keyword_specialty_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords that several specialties share, with those specialties; case is ignored."""
+    return K.shared_keywords(_records(spark, tables_dir).select("medical_specialty", "keywords"))
+
+
 def keyword_dictionary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Per specialty a one-member JSON object of its sorted keywords; also written as one JSON object file."""
     members = K.keyword_dictionary(_records(spark, tables_dir))

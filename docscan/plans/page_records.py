@@ -58,7 +58,10 @@ def page_record_loading(spark: SparkSession, tables_dir: str, work: str | None =
 
 def page_record_batches(spark: SparkSession, tables_dir: str, out_path: str | None = None, docs_per_batch: int = 5) -> DataFrame:
     """Page records grouped five documents to a batch, each batch written as its own folder of JSON."""
-    batched = R.record_batches(_pages(spark, tables_dir).select(*PAGE_COLUMNS), docs_per_batch)
+    parsed = _parsed(spark, tables_dir)
+    # Every loadable name has a current record, so the names need no ranking.
+    names = parsed.filter(R.is_loadable()).select("image_name")
+    batched = R.record_batches(R.current_page_records(parsed).select(*PAGE_COLUMNS), docs_per_batch, names)
     path = out_path or new_work_dir(spark, "page-batches")
     obs = write_json_batches(batched, path)
     log.info("page batches: %s records written", obs.get.get("records"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docscan.operators import pages as P
 from docscan.operators.ids import assign_ids
 from docscan.operators.search import distinct_records
-from docscan.session import join_small, new_work_dir, read_table
+from docscan.session import new_work_dir, read_table, store
 from docscan.sources.sinks import export_search_documents
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     full, as the smallest and largest row of each id (equal exactly when all rows are equal).
     """
     records = _records(spark, tables_dir)
-    repeated = records.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
-    rows = join_small(records, repeated.select("record_id"), "record_id", "left_semi")
+    repeated = store(records.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2), "repeated-ids")
+    rows = records.join(repeated, "record_id", "left_semi")
     row = F.struct(*[F.col(c) for c in RECORD_COLUMNS[1:]])
     compared = rows.groupBy("record_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     return repeated.join(compared, "record_id").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docscan.functions.names import file_name, in_image_folder
 from docscan.operators import regions as R
-from docscan.session import DEFAULT_BROADCAST_ROWS, read_table
+from docscan.session import read_table
 from docscan.sources.images import image_sizes
 
 SCAN_ROOT = "file:/srv/scans/"
@@ -17,26 +17,13 @@ def _detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detections")
 
 
-def page_image_sizes(
-    spark: SparkSession,
-    tables_dir: str,
-    names: DataFrame | None = None,
-    root: str = SCAN_ROOT,
-    max_names: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def page_image_sizes(spark: SparkSession, tables_dir: str, root: str = SCAN_ROOT) -> DataFrame:
     """``image_name, image_width, image_height`` of readable images in the image folder.
 
-    With ``names`` only those files are decoded when a count proves the names few enough to
-    broadcast: the filter then runs map-side, before any bytes reach Python. Beyond that bound
-    every file is decoded where it is read and only the small size rows meet the names later,
-    so image bytes never cross a shuffle.
+    Every file is decoded where it is read, so image bytes never cross a shuffle.
     """
     files = read_table(spark, tables_dir, "page_files").select("path", "content").filter(in_image_folder("path", root, None))
     files = files.withColumn("image_name", file_name("path"))
-    if names is not None:
-        wanted = names.select("image_name").distinct()
-        if wanted.limit(max_names + 1).count() <= max_names:
-            files = files.join(F.broadcast(wanted), "image_name", "left_semi")
     sizes = image_sizes(files.select("image_name", "content"))
     return sizes.filter(F.col("error").isNull()).select(
         "image_name", F.col("width").alias("image_width"), F.col("height").alias("image_height")
@@ -70,7 +57,7 @@ def region_overlap_suppression(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _rescaled(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _kept(spark, tables_dir)
-    return R.rescale_boxes(kept, page_image_sizes(spark, tables_dir, names=kept))
+    return R.rescale_boxes(kept, page_image_sizes(spark, tables_dir))
 
 
 def region_box_rescale(spark: SparkSession, tables_dir: str) -> DataFrame:

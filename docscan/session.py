@@ -1,4 +1,4 @@
-"""Session helpers: table loading, shared work folders and size-checked broadcasts."""
+"""Session helpers: table loading, shared work folders and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Rows per Arrow batch sent to Python workers; a decoded scan page can take tens of megabytes.
 IMAGE_BATCH_ROWS = 64
-# Rows up to which a side whose size is not known in advance may be broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "docscan", driver_memory: str = "8g") -> SparkSession:
@@ -39,31 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
-# Tables whose rows carry heavy per-row work (tokenising long text, parsing JSON, decoding
-# images, folding detector grids): a scan of these is spread over all cores when it arrives in
-# fewer splits than that.
-SPREAD_TABLES = frozenset({"records", "ocr_output", "page_files", "detections"})
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load one Parquet table ``<tables_dir>/<name>.parquet`` (spread when it is one of :data:`SPREAD_TABLES`)."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in SPREAD_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a scan that arrives in fewer partitions than the cluster has cores.
-
-    A large table arrives in many splits and passes through unchanged; a table stored as a few
-    large row groups would otherwise be worked on by a few tasks only.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (e.g. Spark Connect) keep the scan as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -97,32 +72,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it has at most ``max_rows`` rows.
-
-    Beyond that bound the join is left to the planner (shuffled, with adaptive skew handling).
-    The count runs ``small`` once more, so use this only where ``small`` is cheap to compute
-    (e.g. it comes from a small input table); for sides computed from the large input, a plain
-    join lets adaptive execution measure the materialised side at run time and broadcast it
-    only when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
-    """
-    return join_checked(large, small, on, how, is_small(small, max_rows))
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when a count proves ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
 
-
-def join_checked(large: DataFrame, small: DataFrame, on, how: str, small_proven: bool) -> DataFrame:
-    """Join, broadcasting ``small`` when ``small_proven`` says a check has bounded its size."""
-    return large.join(F.broadcast(small) if small_proven else small, on, how)
+    What follows doesn't compute it again, also after an executor is lost, and the planner knows its
+    size: it broadcasts the table only below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scalar(df: DataFrame):

@@ -105,37 +105,32 @@ def png_size(data: bytes) -> tuple[int, int, int]:
     return width, height, (3 if colour == 3 else channels)
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    return a if pa <= pb and pa <= pc else (b if pb <= pc else c)
+def _unfilter_line(kind: int, line: np.ndarray, above: np.ndarray, bpp: int) -> np.ndarray:
+    """One row of bytes from its filtered form and the row above it, by the PNG filter ``kind``."""
+    if kind == 0:
+        return line
+    if kind == 1:
+        return np.cumsum(np.pad(line, (0, -len(line) % bpp)).reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)[: len(line)]
+    if kind == 2:
+        return line + above
+    # The other two need the byte to the left first. Plain integers are much faster here than NumPy's.
+    done, up = [0] * bpp + line.tolist(), [0] * bpp + above.tolist()
+    for x in range(bpp, len(done)):
+        a, b = done[x - bpp], up[x]
+        if kind == 3:
+            guess = (a + b) >> 1
+        else:
+            c = up[x - bpp]
+            guess = min((abs(b - c), 0, a), (abs(a - c), 1, b), (abs(a + b - 2 * c), 2, c))[2]
+        done[x] = (done[x] + guess) & 0xFF
+    return np.array(done[bpp:], dtype=np.uint8)
 
 
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     out = np.zeros((rows.shape[0], rows.shape[1] - 1), dtype=np.uint8)
-    prev = np.zeros(rows.shape[1] - 1, dtype=np.int32)
-    for y in range(rows.shape[0]):
-        kind, line = int(rows[y, 0]), rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 1:
-            cur = line.copy()
-            for x in range(bpp, len(cur)):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
-        else:
-            cur = line.copy()
-            for x in range(len(cur)):
-                left = int(cur[x - bpp]) if x >= bpp else 0
-                up = int(prev[x])
-                if kind == 3:
-                    cur[x] = (cur[x] + ((left + up) >> 1)) & 0xFF
-                else:
-                    ul = int(prev[x - bpp]) if x >= bpp else 0
-                    cur[x] = (cur[x] + _paeth(left, up, ul)) & 0xFF
-        out[y] = cur
-        prev = cur
+    above = np.zeros(rows.shape[1] - 1, dtype=np.uint8)
+    for y, row in enumerate(rows):
+        out[y] = above = _unfilter_line(int(row[0]), row[1:], above, bpp)
     return out
 
 
@@ -151,14 +146,19 @@ def _samples(out: np.ndarray, width: int, height: int, depth: int, channels: int
 
 def png_pixels(data: bytes) -> np.ndarray:
     """Decoded pixels as ``uint8`` (``uint16`` for 16-bit) of shape ``(height, width, channels)``;
-    interlaced images are reassembled from their seven passes."""
+    interlaced images are reassembled from their seven passes, and a palette image gives its colours."""
     width, height, depth, colour, channels, passes = _png_raw(data)
     bpp = max(1, channels * depth // 8)
     dtype = np.uint16 if depth == 16 else np.uint8
     image = np.zeros((height, width, channels), dtype=dtype)
     for x0, y0, dx, dy, w, h, rows in passes:
         image[y0::dy, x0::dx] = _samples(_unfilter(rows, bpp), w, h, depth, channels)
-    return image
+    if colour != 3:
+        return image
+    palette = np.frombuffer(b"".join(body for kind, body in _png_chunks(data) if kind == b"PLTE"), dtype=np.uint8)
+    if len(palette) % 3 or image.max() >= len(palette) // 3:
+        raise ImageError("PNG palette lacks a colour")
+    return palette.reshape(-1, 3)[image[:, :, 0]]
 
 
 JPEG_SIGNATURE = b"\xff\xd8"

@@ -8,7 +8,7 @@ batches are written idempotently by batch id and read back as the latest row per
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,7 @@ class KeyedFolderSink:
     path: str
     key: str = "image_name"
     order: tuple = ("timestamp", "file", "line")
+    schema: str = "image_name string, timestamp timestamp, ocr_text string, image_file string, file string, line string"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (
@@ -81,11 +82,20 @@ class KeyedFolderSink:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path).drop("batch")
+        rows = spark.read.schema(self.schema).parquet(self.path)
         order = [F.col(c).desc_nulls_last() for c in self.order]
         w = Window.partitionBy(self.key).orderBy(*order)
         return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
+    def compact(self, spark: SparkSession, path: str) -> KeyedFolderSink:
+        """A new sink at ``path`` with the current rows only, which later batches can be written to.
+
+        Its first batch has the id -1, so that no batch of a stream replaces it. The old folder stays.
+        """
+        new = replace(self, path=path)
+        new.write(self.read(spark), -1)
+        return new
+
 
 def load_to_sinks(df: DataFrame, sinks: list, batch_id: int = 0) -> None:
     """Delivers the same rows to every sink, computing them once (persisted for the duration)."""

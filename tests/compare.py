@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("records", "page_files", "page_events", "ocr_output", "layout_rows", "detections", "search_requests")
+TABLES = ("records", "page_files", "page_events", "ocr_output", "layout_rows", "detections", "search_requests", "recognition_results")
 JSON_COLUMNS = {"keyword_json", "value", "document"}
 
 

@@ -2,16 +2,19 @@
 an image decoder runs, filters and column pruning reaching the Parquet scans."""
 
 import inspect
+import json
 
 import pytest
 
-from docscan.plans import approx, events, files, keywords, layout, page_records, records, regions, search
+from docscan.operators.page_records import current_page_records, current_page_texts, parse_page_records
+from docscan.plans import approx, events, files, keywords, layout, page_records, page_texts, records, regions, search
+from docscan.session import store
 
-MODULES = (approx, events, files, keywords, layout, page_records, records, regions, search)
+MODULES = (approx, events, files, keywords, layout, page_records, page_texts, records, regions, search)
 # Jobs that decode images in Python (Arrow batches); every other job stays in the JVM.
 PYTHON_JOBS = {"image_dimensions", "page_image_sizes", "region_boxes", "region_box_rescale", "region_box_padding", "text_region_boxes"}
-# Jobs whose plans are streaming or write-and-read-back; their returned DataFrame reads the output.
-SKIP = {"page_stream_sink", "page_record_stream_load", "page_record_loading"}
+# Jobs that stream or write; what they return, if anything, reads the output.
+SKIP = {"page_stream_sink", "page_record_stream_load", "page_record_loading", "build_record_index"}
 
 
 def jobs():
@@ -80,19 +83,31 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, job, marker):
         assert "Partial" in plan
 
 
-def test_join_small_broadcasts_only_proven_small_sides(spark):
-    from docscan.session import join_small
-
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_a_stored_table_is_broadcast_only_below_the_threshold(spark):
+    small = store(spark.range(1000).withColumnRenamed("id", "k"), "small")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
     try:
-        large = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        proven = join_small(large, small, "k", max_rows=10)._jdf.queryExecution().executedPlan().toString()
-        unproven = join_small(large, small, "k", max_rows=5)._jdf.queryExecution().executedPlan().toString()
+        for threshold in ("1m", "1k"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            large = spark.range(1_000_000).withColumnRenamed("id", "k")
+            plans.append(large.join(small, "k")._jdf.queryExecution().executedPlan().toString())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "BroadcastHashJoin" in proven
-    assert "BroadcastHashJoin" not in unproven
+    assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]
+
+
+def test_page_texts_move_no_lines_but_those_of_ties(spark):
+    # Made-up lines: "a" has two texts at its latest time and file, "b" an older record, "c" one line twice.
+    def line(name, second, text):
+        return json.dumps({"image_name": name, "timestamp": f"2024-01-01 00:00:0{second}", "image_text": text, "image_file": "QQ=="})
+
+    lines = [line("a", 1, "x"), line("a", 1, "y"), line("b", 1, "old"), line("b", 2, None), line("c", 1, "z"), line("c", 1, "z")]
+    parsed = parse_page_records(spark.createDataFrame([("f", t) for t in lines], "file string, line string"))
+    texts = current_page_texts(parsed)
+    assert sorted(map(tuple, texts.select("image_name", "ocr_text").collect())) == [("a", "y"), ("b", None), ("c", "z")]
+    want = current_page_records(parsed).select("image_name", "timestamp", "ocr_text")
+    assert sorted(map(str, texts.collect())) == sorted(map(str, want.collect()))
+    # Lines are ranked only below the join that keeps the tied names.
+    plan = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")

@@ -46,3 +46,20 @@ def test_publish_page_events_to_a_folder(spark):
     rows = spark.read.schema("key string, value string").json(f"{work}/topic").collect()
     # The message is keyless: the JSON writer leaves the null key out, so it reads back as null.
     assert [(r.key, json.loads(r.value)) for r in rows] == [(None, {"image_name": "data/image/a.jpg"})]
+
+
+def test_a_sink_of_empty_batches_reads_as_empty(spark):
+    keyed = KeyedFolderSink(tempfile.mkdtemp(prefix="docscan-sinks-") + "/keyed")
+    keyed.write(_pages(spark, []), 0)
+    assert keyed.read(spark).count() == 0
+
+
+def test_a_compacted_sink_keeps_current_rows_and_takes_later_batches(spark):
+    work = tempfile.mkdtemp(prefix="docscan-sinks-")
+    keyed = KeyedFolderSink(f"{work}/keyed")
+    for batch, text in enumerate(("old", "new")):
+        keyed.write(_pages(spark, [("a", batch, text, "f", "l"), ("b", 0, "same", "f", "l")]), batch)
+    new = keyed.compact(spark, f"{work}/compact")
+    assert spark.read.parquet(new.path).count() == 2
+    new.write(_pages(spark, [("b", 3, "later", "f", "l")]), 0)
+    assert {r.image_name: r.ocr_text for r in new.read(spark).collect()} == {"a": "new", "b": "later"}

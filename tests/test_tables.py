@@ -126,9 +126,9 @@ def test_word_index_in_page_records(spark, sf001):
     assert counts["dict"] > 0
 
 
-def test_image_sizes_filtered_or_not_agree(spark, sf001):
-    names = spark.read.parquet(os.path.join(sf001, "detections.parquet")).select("image_name")
-    small = sorted(map(tuple, regions.page_image_sizes(spark, sf001, names=names).collect()))
-    decode_all = regions.page_image_sizes(spark, sf001, names=names, max_names=0)
-    wanted = {r.image_name for r in names.collect()}
-    assert small == sorted(t for t in map(tuple, decode_all.collect()) if t[0] in wanted)
+def test_a_search_on_a_stored_index_reads_no_record_text(spark, sf001, tmp_path):
+    path = str(tmp_path / "index")
+    search.build_record_index(spark, sf001, path)
+    found = search.stored_index_search(spark, sf001, index_path=path)
+    assert "regexp_extract_all(transcription" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, search.term_search(spark, sf001).collect()))
