@@ -348,3 +348,23 @@ def test_interlaced_png():
         data = make_interlaced_png(px)
         assert np.array_equal(png_pixels(data), px)
         assert image_size(data) == (shape[1], shape[0], 1, None)
+
+
+def test_a_palette_image_gives_its_colours():
+    colours = bytes([255, 0, 0, 0, 0, 255])
+    data = make_png(np.array([[[0], [1]]], dtype=np.uint8), colour=3)
+    end = data.index(b"IDAT") - 4
+    plte = b"PLTE" + colours
+    data = data[:end] + struct.pack(">I", len(colours)) + plte + struct.pack(">I", zlib.crc32(plte)) + data[end:]
+    assert png_pixels(data).tolist() == [[[255, 0, 0], [0, 0, 255]]]
+
+
+def test_regions_of_other_formats_are_read_with_the_given_decoder(spark):
+    # A made-up format: width, then one byte per pixel.
+    def decode(content):
+        return np.frombuffer(content[1:], dtype=np.uint8).reshape(-1, content[0], 1)
+
+    pages = spark.createDataFrame([("a.jpg", bytes([2, 1, 2, 3, 4]))], "image_name string, content binary")
+    boxes = spark.createDataFrame([("a.jpg", 0, 1, 0, 2, 2)], "image_name string, region int, x1 int, y1 int, x2 int, y2 int")
+    found = U.recognize_regions(boxes, pages, lambda crop: str(crop.ravel().tolist()), decode=decode).first()
+    assert (found.text, found.error) == ("[2, 4]", None)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from docscan.plans import approx, layout, page_records, regions
+from docscan.plans import approx, layout, page_records, regions, search
 from docscan.sources.images import image_size
 from tests.test_regions import decode, greedy
 
