@@ -5,7 +5,7 @@ each document, fragment by fragment, how many of its n-grams any different docum
 documents for which the sum reaches the threshold can have a partner. Among these, n-grams are
 ordered by rarity, and documents that share none of their rarest ones can't be partners either.
 That leaves families of documents. Inside a family, the overlaps of pairs are again counted by
-fragments and summed.
+fragments and summed. A large family is compared part by part, in several tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docscan.llm import windows
+from docscan.llm.cells import meet_in_cells
 from docscan.llm.graph import components
 
 # N-grams in a fragment of a family, and documents compared at once with the rest of it.
 FAMILY_FRAGMENT, FAMILY_ROWS = 2048, 256
+PART_GRAMS = 4_000_000  # n-grams in a part of a family; a task holds two parts
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +174,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         return pa.table({"id": table["id"], "component": join_family(ids, [g.values.to_numpy() for g in table["grams"]], percent)})
 
     kind = docs.schema[key].dataType.simpleString()
-    joined = sets.select("id", "grams").join(family, "id").groupBy("family").applyInArrow(lambda t: join(t.select(["id", "grams"])), f"id {kind}, component {kind}")
-    named = classes.join(joined, "id", "left").select("n", "x", "y", F.coalesce("component", "id").alias("component"))
+    members = meet_in_cells(sets.join(family, "id"), ["family"], "id", F.col("n"), PART_GRAMS)
+    joined = members.select("id", "grams", "family", "low", "high").groupBy("family", "low", "high").applyInArrow(join, f"id {kind}, component {kind}")
+    reached = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    named = classes.join(reached, "id", "left").select("n", "x", "y", F.coalesce("component", "id").alias("component"))
     return described.join(named, ["n", "x", "y"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -2,7 +2,8 @@
 
 Iterative quantisation learns a rotation after which the signs of a vector's coordinates make a
 balanced code. Each code is cut into parts, one for each hash table. Vectors that share a part in
-any table are compared by the cosine of the original vectors.
+any table are compared by the cosine of the original vectors. Large buckets are compared part by
+part, in several tasks.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docscan.llm.cells import meet_in_cells
 from docscan.llm.graph import components
 from docscan.llm.windows import write_and_read
 
 SAMPLE = 10_000  # vectors that the rotation is fitted on at most; all vectors are indexed
 TABLES = 8
 COMPARED = 2048  # rows of a bucket that are compared at once
+PART_ROWS = 16_384  # rows in a part of a bucket; a task holds two parts
 
 
 def fit_rotation(vectors: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -51,27 +54,34 @@ def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def link_bucket(ids: np.ndarray, vectors: np.ndarray, parts: np.ndarray, copies: np.ndarray, table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+def link_bucket(ids: np.ndarray, vectors: np.ndarray, parts: np.ndarray, copies: np.ndarray, table: int, least: float, side: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
     """For the vectors of one bucket, how many vectors each links with, and the smallest id it reaches.
 
-    A pair that an earlier table has in one bucket too is left to that table.
+    A pair that an earlier table has in one bucket too is left to that table. With ``across``, only
+    pairs of vectors on different sides count.
     """
-    order = np.argsort(ids)
-    ids, vectors, parts, copies = ids[order], vectors[order], parts[order], copies[order]
+    order = np.argsort(side, kind="stable")
+    ids, vectors, parts, copies, side = ids[order], vectors[order], parts[order], copies[order], side[order]
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for a in range(0, len(ids), COMPARED):
         for b in range(a, len(ids), COMPARED):
+            if across and side[a] == side[b : b + COMPARED][-1]:
+                continue
             near = unit[a : a + COMPARED] @ unit[b : b + COMPARED].T >= least
             x, y = np.nonzero(near)
             x, y = x + a, y + b
             own = (x < y) & ~(parts[x, :table] == parts[y, :table]).any(axis=1)
+            if across:
+                own &= side[x] != side[y]
             x, y = x[own], y[own]
             np.add.at(links, x, copies[y])
             np.add.at(links, y, copies[x])
             label = merge_labels(label, x, y)
+    smallest = ids.copy()
+    np.minimum.at(smallest, label, ids)
     back = np.argsort(order)
-    return links[back], ids[label][back]
+    return links[back], smallest[label][back]
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -92,7 +102,6 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
     width = len(sample[0]) if len(sample) else 0
     # Equal vectors are one vector with a number of copies.
     groups = valid.where(F.size("vector") == width).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    groups = write_and_read(groups, "vectors")
     if not width:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     mean, rotation = fit_rotation(np.stack([v for v in sample if len(v) == width]))
@@ -106,18 +115,22 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
 
     kind, tag = rows.schema["id"].dataType.simpleString(), rows.schema["label"].dataType.simpleString()
     coded = groups.select("label", "vector", "id", "copies").mapInArrow(index, f"label {tag}, vector array<double>, id {kind}, copies long, parts array<int>")
-    buckets = coded.select("*", F.posexplode("parts").alias("table", "part"))
+    coded = write_and_read(coded, "vectors")
+    buckets = meet_in_cells(coded.select("*", F.posexplode("parts").alias("table", "part")), ["label", "table", "part"], "id", F.lit(1), PART_ROWS)
 
     def link(bucket: pa.Table) -> pa.Table:
         ids = bucket["id"].to_numpy()
         matrix = lambda name: np.stack(bucket[name].to_numpy())
-        links, reached = link_bucket(ids, matrix("vector"), matrix("parts"), bucket["copies"].to_numpy(), bucket["table"][0].as_py(), least)
+        table, low, high = (bucket[c][0].as_py() for c in ("table", "low", "high"))
+        links, reached = link_bucket(
+            ids, matrix("vector"), matrix("parts"), bucket["copies"].to_numpy(), table, least, bucket["side"].to_numpy(), low != high
+        )
         return pa.table({"id": bucket["id"], "links": links, "reached": pa.array(reached, bucket["id"].type)})
 
-    found = write_and_read(buckets.groupBy("label", "table", "part").applyInArrow(link, f"id {kind}, links long, reached {kind}"), "links")
+    found = write_and_read(buckets.groupBy("label", "table", "part", "low", "high").applyInArrow(link, f"id {kind}, links long, reached {kind}"), "links")
     reached = components(found.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     counted = found.groupBy("id").agg(F.sum("links").alias("links")).join(reached, "id", "left")
-    named = groups.join(counted, "id").select(
+    named = coded.join(counted, "id").select(
         "label", "vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")
     )
     own = F.coalesce("component", "id")

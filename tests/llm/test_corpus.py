@@ -76,7 +76,7 @@ def test_passages(docs, small_blocks):
     assert passages.remove_repeats(frame.limit(0)).count() == 0
 
 
-def test_near_copies(docs, small_blocks):
+def test_near_copies(docs, small_blocks, monkeypatch):
     frame, rows = docs
     sets = {}
     for i, text, *_ in rows:
@@ -87,6 +87,8 @@ def test_near_copies(docs, small_blocks):
     found = jaccard.link_documents(frame).collect()
     assert Counter(map(tuple, found)) == Counter((i, len(sets[i]), group[i]) for i, *_ in rows)
     assert len({b for _, b in links}) >= 5
+    monkeypatch.setattr(jaccard, "PART_GRAMS", 300)  # families in several parts
+    assert sorted(jaccard.link_documents(frame).collect()) == sorted(found)
     assert jaccard.link_documents(frame.limit(0)).count() == 0
 
 
@@ -112,7 +114,7 @@ def test_components(spark):
     assert dict(map(tuple, found)) == closure({v for e in real for v in e}, real)
 
 
-def test_vectors(spark):
+def test_vectors(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 16))
     rows = [(i, (centres[i % 12] + 0.15 * rng.standard_normal(16)).tolist(), i % 2 or None if i % 7 == 0 else 1) for i in range(150)]
@@ -127,6 +129,9 @@ def test_vectors(spark):
     assert sum(r.n_links for r in found.values()) >= 0.9 * sum(n.values()) > 0
     group = closure(found, links)
     assert sum(r.component_id == group[i] for i, r in found.items()) >= 0.9 * len(rows)
+    monkeypatch.setattr(vectors, "PART_ROWS", 4)  # buckets in several parts
+    monkeypatch.setattr(vectors, "COMPARED", 3)
+    assert {r.vec_id: r for r in vectors.link_vectors(frame).collect()} == found
     assert vectors.link_vectors(frame.limit(0)).count() == 0
 
 
