@@ -141,12 +141,12 @@ def test_scores_match_plain_implementation_and_partitioning(spark):
     assert summary[1][0] == 3
 
 
-def test_distinct_records_both_paths_agree(spark):
+def test_distinct_records_agree_with_one_shuffle(spark):
     rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c")] + [(4, "hot")] * 50
     df = spark.createDataFrame(rows, "record_id long, text string").repartition(4)
-    broadcast_path = sorted(map(tuple, S.distinct_records(df).collect()))
-    shuffle_path = sorted(map(tuple, S.distinct_records(df, max_repeated=0).collect()))
-    assert broadcast_path == shuffle_path == [(1, "a"), (2, "b"), (3, "c"), (4, "hot")]
+    by_repeated_ids = sorted(map(tuple, S.distinct_records(df).collect()))
+    by_shuffle = sorted(map(tuple, S.shuffled_distinct_records(df).collect()))
+    assert by_repeated_ids == by_shuffle == [(1, "a"), (2, "b"), (3, "c"), (4, "hot")]
 
 
 def test_wrap_matches_greedy_on_random_texts(spark):
