@@ -32,12 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; those left without any word go."""
+    """Documents without the passages that an earlier one has; those left without any word go, those without repeats stay as they are."""
     left = passages.remove_repeats(docs).where("n_removed < n_words or n_words = 0")
-    # A text that lost nothing keeps its white space.
-    source = left.select("doc_id", "text", F.struct("other.*", "n_removed").alias("other"))
-    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return source.select(*(columns.get(c, F.col(f"other.`{c}`")).alias(c) for c in docs.columns))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("other.n_chars"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return left.select(*(columns.get(c, F.col(f"other.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

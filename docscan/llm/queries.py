@@ -41,7 +41,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in an earlier one, in passages of 13 words or more, and what is left."""
     left = passages.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), size=13)
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(exact.normalise(F.col("text")))  # the words that stay, with one space between
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docscan.llm import exact, graph, jaccard, passages, toxicity, vectors, windows
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,13 +70,29 @@ def test_passages(docs, small_blocks):
         for k in range(len(w) - 12):
             if first[tuple(w[k : k + 13])] < i:
                 gone.update(range(k, k + 13))
-        expected[i, " ".join(x for k, x in enumerate(w) if k not in gone), len(w), len(gone), "x"] += 1
+        # White space and words by turns; what stands between two words that go, goes too.
+        parts = re.split(r"([^\x20\x09-\x0D]+)", text or "")
+        stays = [k // 2 not in gone if k % 2 else not {k // 2 - 1, k // 2} <= gone for k in range(len(parts))]
+        left = None if text is None else "".join(p for p, s in zip(parts, stays) if s)
+        expected[i, left, len(w), len(gone), "x"] += 1
     found = passages.remove_repeats(frame).select("doc_id", "text", "n_words", "n_removed", "other.block")
     assert Counter(map(tuple, found.collect())) == expected
     assert any(gone for *_, gone, _ in expected)
     assert passages.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_texts_without_repeats_leave_the_passage_stage_unchanged(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    rows = [
+        (1, f"def f():\n\treturn  1\n\n{passage}\n", "en", 7), (2, " a\tb \r\n\n  c ", "en", None), (3, None, "en", None), (4, " \n", "en", 2),
+        (5, f"  x\n\n{passage}\n\ty  z\n", "en", 99), (6, passage, "en", 99),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [*rows[:4], (5, "  x\n\n\n\ty  z\n", "en", 12)]
+
+
 def test_near_copies(docs, small_blocks, monkeypatch):
     frame, rows = docs
     sets = {}
