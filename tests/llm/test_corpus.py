@@ -152,6 +152,19 @@ def test_vectors(spark, monkeypatch):
     assert vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(8)
+    sizes = {0: 1, 1: 4, 2: 9, 3: 16}  # one vector of length 1, two of length 4, many of the others
+    rows = [(0, [1.0], 1)]
+    for k, n in ((1, 2), (2, 30), (3, 150)):
+        centre = rng.standard_normal(sizes[k])
+        rows += [(1000 * k + i, (centre + 0.01 * rng.standard_normal(sizes[k])).tolist(), 1) for i in range(n)]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in found} == {i: i // 1000 * 1000 for i, *_ in rows}
+    links = {k: {r.n_links for r in found if r.vec_id // 1000 == k} for k in sizes}
+    assert (links[0], links[1], links[2]) == ({0}, {1}, {29}) and min(links[3]) > 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up words stand for insults; half of them share a beginning and aren't in the training texts.
     rng = random.Random(6)
