@@ -102,13 +102,15 @@ def keyword_dictionary(records: DataFrame, ignore_case: bool = False, marker: st
     return keyword_json(keyword_lists(distinct_keywords(df, marker=marker)))
 
 
-def dictionary_document(json_members: DataFrame, specialty: str = "medical_specialty") -> DataFrame:
-    """One row, one column ``dictionary``: all specialties as members of a single JSON object.
+def dictionary_lines(json_members: DataFrame, specialty: str = "medical_specialty") -> DataFrame:
+    """One column ``line``: the lines of a single JSON object with all specialties as members, in order.
 
-    The members are put in specialty order; the object is as large as the dictionary itself.
+    All lines are in one partition, to be written as one file. Its task sorts on disk when needed and
+    passes one specialty on at a time, so the dictionary can outgrow its memory.
     """
-    lists = json_members.select(specialty, F.from_json("keyword_json", "map<string,array<string>>").alias("m"))
-    entries = lists.select(F.explode("m").alias("k", "v"))
-    return entries.agg(
-        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "v"))))).alias("dictionary")
-    )
+    members = json_members.select(F.lit(False).alias("end"), F.col(specialty).alias("name"), F.expr("substring(keyword_json, 2, length(keyword_json) - 2)").alias("member"))
+    end = json_members.sparkSession.range(1).select(F.lit(True).alias("end"), F.lit(None).cast("string").alias("name"), F.lit("}").alias("member"))
+    lines = members.union(end).repartition(1).sortWithinPartitions("end", "name")
+    # In a single partition these ids are the row numbers from 0.
+    before = F.when(F.monotonically_increasing_id() == 0, "{").when(F.col("end"), "").otherwise(",")
+    return lines.select(F.concat(before, "member").alias("line"))

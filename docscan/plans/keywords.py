@@ -52,7 +52,7 @@ def keyword_dictionary(spark: SparkSession, tables_dir: str, out_path: str | Non
     """Per specialty a one-member JSON object of its sorted keywords; also written as one JSON object file."""
     members = K.keyword_dictionary(_records(spark, tables_dir))
     path = out_path or new_work_dir(spark, "keyword-dictionary")
-    K.dictionary_document(members).coalesce(1).write.mode("errorifexists").text(path)
+    K.dictionary_lines(members).write.mode("errorifexists").text(path)
     return members
 
 

@@ -1,5 +1,6 @@
 """Keywords, line wrap and pagination, gap-free ids, search scoring against a plain implementation."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -8,6 +9,7 @@ from docscan.operators import keywords as K
 from docscan.operators import pages as P
 from docscan.operators import search as S
 from docscan.operators.ids import assign_ids
+from docscan.plans.keywords import keyword_dictionary
 
 KW_SCHEMA = "record_id long, medical_specialty string, keywords string"
 
@@ -40,6 +42,20 @@ def test_keyword_cut_split_and_pairs(spark):
     assert preview == {2: ("a, b,NOTE x NOTE", "a, b,"), 3: ("NOTE x", ""), 4: ("DENOTES", "DE")}
 
 
+def test_dictionary_file_has_a_line_for_each_specialty(spark, tmp_path):
+    # Specialties and keywords made up for the test.
+    rows = [(i, f" S{i % 40:02}\n\"é", f"b{i}, a") for i in range(200)]
+    spark.createDataFrame(rows, KW_SCHEMA).write.parquet(f"{tmp_path}/records.parquet")
+    members = keyword_dictionary(spark, str(tmp_path), f"{tmp_path}/dictionary").collect()
+    (file,) = (tmp_path / "dictionary").glob("part-*")
+    text = file.read_text("utf-8")
+    expected = dict(sorted(m for r in members for m in json.loads(r.keyword_json).items()))
+    assert list(json.loads(text).items()) == list(expected.items()) and len(expected) == 40
+    assert len(text.splitlines()) == 41
+    none = K.dictionary_lines(K.keyword_dictionary(spark.createDataFrame([], KW_SCHEMA)))
+    assert [r.line for r in none.collect()] == ["{}"]
+
+
 def test_ignore_case_dictionary_does_not_depend_on_case(spark):
     # Specialties and keywords made up for the test.
     rows = [(1, " Surgery", "Knee, NOTE tail"), (2, " SURGERY", "knee/Hip note x"), (3, " surgery ", "HIP")]
