@@ -1,10 +1,11 @@
 """Exact deduplication as a stream with disk-backed state.
 
 Documents arrive as a stream. For each digest of a text, keyed state on disk holds the smallest
-document id, where its text is stored, and how often it came; it never expires, so a later run on
-the same folder goes on where the last one ended. Copies that one task reads are combined before
-they reach the state, so a text with very many copies is no burden. Digests that came more than
-once are hits: there, whole texts are compared, and texts that only share a digest are told apart.
+document id, where its text is stored, and how often it came. It never expires during a run; each
+run starts with an empty state and compares the documents it is given. Copies that one task reads
+are combined before they reach the state, so a text with very many copies is no burden. Digests
+that came more than once are hits: there, whole texts are compared, and texts that only share a
+digest are told apart.
 """
 
 from __future__ import annotations
