@@ -36,11 +36,14 @@ def _ranges(kind: str) -> str:
 def word_pattern() -> re.Pattern:
     """Splits text into the words inside which tokens are merged.
 
-    The classes are spelled out because ``re`` counts characters such as ``²`` as letters.
+    The classes are spelled out because ``re`` counts characters such as ``²`` as letters. They list
+    hundreds of ranges, so runs of ASCII characters with nothing else behind them are tried first.
     """
     letter, digit = _ranges("L"), _ranges("N")
+    ascii_only = "(?![^\\x00-\\x7f])"
     return re.compile(
-        f"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{digit}]+| ?[^{WHITE}{letter}{digit}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+        f" ?[A-Za-z]++{ascii_only}|'(?:[stmd]|re|ve|ll)| ?[\\x00-\\x08\\x0e-\\x1f!-/:-@\\[-`{{-\\x7f]++{ascii_only}| ?[0-9]++{ascii_only}"
+        f"| ?[{letter}]+| ?[{digit}]+| ?[^{WHITE}{letter}{digit}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
     )
 
 

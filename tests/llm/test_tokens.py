@@ -1,13 +1,15 @@
 """Token counts, encoding and packing, held against the tokenizers library on made-up texts."""
 
 import random
+import re
+import sys
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from docscan.llm import lexicon, packing, token_counts
-from docscan.llm.bpe import tokenizer_file
+from docscan.llm.bpe import WHITE, _ranges, tokenizer_file, word_pattern
 
 PARTS = ["a", "aaa", "b", " ", "  ", "\n", "'", "re", "'ll", "the", "é", "ß", "日", "<|endoftext|>", "<|end", "1", "23", "!!!!", "\t", "ing", "😀", "''", "ve", "'s", "²"]
 
@@ -35,6 +37,16 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_are_those_of_the_plain_pattern():
+    letter, digit = _ranges("L"), _ranges("N")
+    plain = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{digit}]+| ?[^{WHITE}{letter}{digit}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+    rng = random.Random(3)
+    kinds = [*PARTS, "x", "7", "!", "'", "\x7f", "\xa0", "\u0301"]
+    for _ in range(20_000):
+        text = "".join(chr(rng.randrange(rng.choice((128, 2_000, 0xD800, sys.maxunicode)))) if rng.random() < 0.2 else rng.choice(kinds) for _ in range(rng.randint(0, 12)))
+        assert word_pattern().findall(text) == plain.findall(text)
+
+
 def test_every_prefix_has_its_exact_count(library, texts):
     counter = token_counts.PrefixCounter(token_counts.load_bpe(tokenizer_file()))
     for text in texts[:300]:
