@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docscan.llm import exact, jaccard, lexicon, packing, passages, token_counts, toxicity, url_rules, vectors
+from docscan.llm import best_fit, exact, jaccard, lexicon, packing, passages, token_counts, toxicity, url_rules, vectors
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document stands in as few training sequences of 4,096 tokens as possible, cut only when longer."""
+    pieces = best_fit.cut_documents(read(spark, tables_dir, "documents"), size=4096)
+    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return best_fit.pack_pieces(digests, size=4096)
+
+
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which rule decides about each crawled page, and how."""
     return url_rules.judge_urls(read(spark, tables_dir, "pages"))
