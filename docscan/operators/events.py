@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docscan.functions.names import resolves_under
-from docscan.operators.page_records import json_object, string_member
+from docscan.operators.page_records import accept_repeated_members, json_object, string_member
 
 # Offsets per chunk when finding late messages: each chunk is scanned by one task.
 OFFSETS_PER_CHUNK = 1 << 20
@@ -19,6 +19,7 @@ OFFSETS_PER_CHUNK = 1 << 20
 
 def parse_page_events(raw: DataFrame) -> DataFrame:
     """Adds ``image_name`` (string member of a JSON-object value, else null), ``event_time`` and ``valid``."""
+    accept_repeated_members(raw)
     obj = json_object(F.col("value").cast("string"))
     name = string_member(obj, "image_name")
     return raw.withColumn("is_object", obj.isNotNull()).withColumn("image_name", name).withColumn(

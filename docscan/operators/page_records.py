@@ -23,14 +23,19 @@ MAX_JSON_CHARS = 100_000_000
 def json_object(text) -> Column:
     """The text parsed as a JSON variant when it is exactly one JSON object, else null.
 
-    The parser stops after the first value. So the text is put into an object whose last member
-    only comes back when nothing but one value stood before it. A text beyond ``MAX_JSON_CHARS``
-    fails the job, so that no page is taken for a broken line.
+    The text is put into an array before an end mark. Only a single value leaves two items there. A
+    text beyond ``MAX_JSON_CHARS`` fails the job, so that no page is taken for a broken line.
     """
     text = F.col(text) if isinstance(text, str) else text
     text = F.when(F.length(text) > MAX_JSON_CHARS, F.raise_error(F.lit("a JSON line is too long to be parsed"))).otherwise(text)
-    whole = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":"#end#"}')), "value variant, end string", {"maxStringLen": str(2**31 - 1)})
-    return F.when((whole["end"] == "#end#") & F.schema_of_variant(whole["value"]).startswith("OBJECT"), whole["value"])
+    strict = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')), "array<variant>", strict)
+    return F.when((F.size(items) == 2) & F.schema_of_variant(items[0]).startswith("OBJECT"), items[0])
+
+
+def accept_repeated_members(df: DataFrame) -> None:
+    """Lets the session of ``df`` parse JSON objects that name a member twice; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def string_member(obj: Column, name: str) -> Column:
@@ -44,6 +49,7 @@ def parse_page_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     ``corrupt`` marks lines that are not JSON objects; their other fields are null.
     """
+    accept_repeated_members(lines)
     obj = json_object(line_col)
     parsed = lines.select("file", F.col(line_col).alias("line"), obj.alias("_obj"))
     return parsed.select(

@@ -111,7 +111,11 @@ def score_matches(corpus_df: DataFrame, qterms: DataFrame, n_docs: int) -> DataF
     their size is that of the matches, not of the corpus, which is tokenised once.
     """
     qterms = store(qterms, "query-terms")
-    hits = store(matching_postings(corpus_df, qterms), "matching-postings")
+    return score_postings(store(matching_postings(corpus_df, qterms), "matching-postings"), qterms, n_docs)
+
+
+def score_postings(hits: DataFrame, qterms: DataFrame, n_docs: int) -> DataFrame:
+    """``query_id, doc_id, score`` from all postings (``term, doc_id, doc_length, tf``) of the queries' terms."""
     df = hits.groupBy("term").agg(F.count("tf").alias("df"))
     pairs = hits.join(df, "term").withColumn("w", term_weight(n_docs)).select("term", "doc_id", "w").join(qterms, "term")
     summed = F.aggregate(

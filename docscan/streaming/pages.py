@@ -8,6 +8,7 @@
 * :func:`load_page_record_stream` upserts the recognition output into the index and the document
   store micro-batch by micro-batch (``foreachBatch``), quarantining unreadable lines; replays of
   a batch are harmless because every sink write is keyed by batch id.
+* :func:`keep_page_index` brings the same output into a stored term index, batch by batch.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docscan.functions.encoding import base64_unbroken, timestamp_text
 from docscan.functions.names import resolves_under
 from docscan.operators.events import parse_page_events
+from docscan.operators.page_index import PageIndex
 from docscan.operators.page_records import current_page_records, parse_page_records, quarantined_lines
 from docscan.operators.recognition import recognize_pages
 from docscan.sources.images import read_bytes_by_name
@@ -194,3 +196,10 @@ def load_page_record_stream(
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def keep_page_index(lines: DataFrame, index: PageIndex, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Adds each micro-batch of ``file, line`` rows to the index; searches may go on meanwhile."""
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: index.add(batch)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
