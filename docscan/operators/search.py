@@ -141,49 +141,3 @@ def search_summary(scored: DataFrame, queries: DataFrame) -> DataFrame:
         .join(agg, "query_id", "left")
         .select("query_id", F.coalesce("total", F.lit(0)).cast("long").alias("total"), "max_score")
     )
-
-
-
-# ---- a stored index ----------------------------------------------------------------------
-
-# Hash buckets of terms in a stored index; each bucket is one folder of term-sorted files.
-INDEX_BUCKETS = 64
-
-
-def term_bucket(term, buckets: int = INDEX_BUCKETS) -> F.Column:
-    """The bucket a term is stored in: a stable hash of the term modulo ``buckets``."""
-    return F.pmod(F.xxhash64(F.col(term) if isinstance(term, str) else term), F.lit(buckets)).cast("int")
-
-
-def write_index(index: DataFrame, path: str, n_docs: int, buckets: int = INDEX_BUCKETS) -> None:
-    """Writes postings (``term, doc_id, tf, doc_length, df``) partitioned by term bucket and sorted
-    by term within each file, plus the corpus size, so a search reads only the buckets of the terms
-    it asks for."""
-    # Ranges over (bucket, term, document) spread a large bucket, and a term found in every document,
-    # over many tasks, and leave every file sorted by term.
-    (
-        index.withColumn("term_bucket", term_bucket("term", buckets))
-        .repartitionByRange("term_bucket", "term", "doc_id")
-        .sortWithinPartitions("term_bucket", "term", "doc_id")
-        .write.mode("errorifexists")
-        .partitionBy("term_bucket")
-        .parquet(f"{path}/postings")
-    )
-    index.sparkSession.createDataFrame([(int(n_docs), buckets)], "n_docs long, buckets int").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(f"{path}/stats")
-
-
-def search_index(spark, path: str, qterms: DataFrame) -> DataFrame:
-    """``query_id, doc_id, score`` from a stored index: the same scores as :func:`score_matches`.
-
-    The query terms' buckets (at most ``buckets`` values) are computed first; Spark turns the filter
-    on them into partition pruning. No text is read.
-    """
-    stats = spark.read.parquet(f"{path}/stats").first()
-    qterms = store(qterms, "query-terms")
-    buckets = [r.b for r in qterms.select(term_bucket("term", stats.buckets).alias("b")).distinct().collect()]
-    postings = spark.read.parquet(f"{path}/postings").filter(F.col("term_bucket").isin(buckets))
-    pairs = postings.withColumn("w", term_weight(stats.n_docs)).select("term", "doc_id", "w").join(qterms, "term")
-    summed = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda acc, x: acc + x["w"])
-    return pairs.groupBy("query_id", "doc_id").agg(F.round(summed, 6).alias("score"))
