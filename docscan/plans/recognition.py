@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docscan.functions.encoding import base64_unbroken
-from docscan.functions.names import IMAGE_FOLDER, IMAGE_SUFFIX, file_name, page_doc_name
+from docscan.functions.names import IMAGE_FOLDER, IMAGE_SUFFIX, page_doc_name
 from docscan.operators.ids import assign_ids
 from docscan.operators.recognition import recognize_pages
 from docscan.sources.images import read_bytes_by_name
+from docscan.sources.readers import list_files
 from docscan.sources.sinks import write_json_batches
 
 log = logging.getLogger(__name__)
@@ -29,13 +30,7 @@ def batch_page_ocr(spark: SparkSession, scan_root: str, engine, out_path: str, d
     image and a non-null ``error``. Returns the written records.
     """
     seen = Observation("files_seen")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{IMAGE_SUFFIX}")
-        .load(scan_root + IMAGE_FOLDER)
-        .select(file_name("path").alias("name"))
-        .observe(seen, F.count(F.lit(1)).alias("files"))
-    )
+    listing = list_files(spark, scan_root + IMAGE_FOLDER, IMAGE_SUFFIX).select("name").observe(seen, F.count(F.lit(1)).alias("files"))
     pages = listing.select(
         F.concat(F.lit(IMAGE_FOLDER), F.col("name")).alias("image_name"), page_doc_name("name").alias("doc_name")
     )

@@ -9,11 +9,13 @@ frame header. For JPEG pixels use :func:`read_images`, Spark's own image source.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -252,9 +254,31 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     Unreadable files get ``width`` -1 from the source; they are kept with an ``error``.
     """
     img = spark.read.format("image").option("dropInvalid", False).load(path).select("image.*")
+    # The source escapes names as in a URL, where a plus sign stands for itself.
+    img = img.withColumn("origin", F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B"))))
     return img.withColumn("error", F.when(F.col("width") < 0, F.lit("not a readable image")))
 
 
+def picture_digests(images: DataFrame) -> DataFrame:
+    """``origin, picture``: a digest of the size and the colours of each image that :func:`read_images` read.
+
+    Images with equal pixels have equal digests, whatever their file formats are and whether grey
+    pixels are stored as one value or as three equal ones. Transparency doesn't count.
+    """
+
+    def digest(batches):
+        for batch in batches:
+            found = []
+            for width, height, channels, data in zip(*(batch[c].to_pylist() for c in ("width", "height", "nChannels", "data"))):
+                pixels = np.frombuffer(data, np.uint8).reshape(-1, channels)[:, :3]
+                colours = np.repeat(pixels, 3, axis=1) if channels == 1 else np.ascontiguousarray(pixels)
+                found.append(hashlib.sha256(struct.pack("<II", width, height) + colours.tobytes()).digest())
+            yield pa.RecordBatch.from_pydict({"origin": batch["origin"], "picture": pa.array(found, pa.binary())})
+
+    readable = images.where("error is null").select("origin", "width", "height", "nChannels", "data")
+    return readable.mapInArrow(digest, "origin string, picture binary")
+
+
 def _canonical(name) -> bool:
     """A relative name that names one file exactly: no '..', no empty or '.' segments."""
     if not isinstance(name, str) or not name or ".." in name:

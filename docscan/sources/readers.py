@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docscan.sources.images import read_bytes_by_name
+
+LISTED_AT_ONCE = 10_000
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType()),
@@ -94,15 +100,33 @@ def read_page_record_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
 
 
-def scan_files(spark: SparkSession, folder: str, suffix: str | None = None, recursive: bool = False) -> DataFrame:
-    """A folder listing with bytes: ``path, modificationTime, length, content``; names filtered by glob.
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """``name, length, modificationTime`` of the files directly in ``folder`` that end in ``suffix``.
+
+    Spark's own file sources never list names that start with ``_`` or ``.``; this does. The listing
+    streams out of one task, and no file is opened.
+    """
+
+    def names(batches):
+        for _ in batches:
+            source, base = fs.FileSystem.from_uri(folder)
+            found = [f for f in source.get_file_info(fs.FileSelector(base)) if f.is_file and f.base_name.endswith(suffix)]
+            for i in range(0, len(found), LISTED_AT_ONCE):
+                part = found[i : i + LISTED_AT_ONCE]
+                times = pa.array([f.mtime_ns // 1000 for f in part], pa.timestamp("us", "UTC"))
+                yield pa.RecordBatch.from_pydict({"name": [f.base_name for f in part], "length": pa.array([f.size for f in part], pa.int64()), "modificationTime": times})
+
+    return spark.range(1, numPartitions=1).mapInArrow(names, "name string, length long, modificationTime timestamp")
+
+
+def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The files of :func:`list_files` with their bytes: ``path, modificationTime, length, content``.
 
-    The glob filter (e.g. ``*.jpg``) is applied while listing, so other files are never opened.
+    Names are spread over all tasks before any file is read, so no bytes are shuffled.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    if suffix:
-        reader = reader.option("pathGlobFilter", f"*{suffix}")
-    return reader.load(folder)
+    root = folder.rstrip("/") + "/"
+    listed = list_files(spark, folder, suffix).repartition(spark.sparkContext.defaultParallelism)
+    return read_bytes_by_name(listed, root, "name").select(F.concat(F.lit(root), "name").alias("path"), "modificationTime", "length", "content")
 
 
 def read_page_records(spark: SparkSession, path: str) -> DataFrame:
