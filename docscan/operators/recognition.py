@@ -35,7 +35,7 @@ class EngineFactory:
         self.build = build
 
 
-def _engine(engine):
+def engine_of(engine):
     return engine.build() if isinstance(engine, EngineFactory) else engine
 
 
@@ -43,6 +43,16 @@ def _error(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}"
 
 
+def page_text(engine: Callable, content: bytes | None) -> tuple[str | None, str | None]:
+    """The engine's text of a page and null, or null and an error."""
+    try:
+        if content is None or len(content) == 0:
+            raise ValueError("no content")
+        return engine(bytes(content)), None
+    except Exception as exc:
+        return None, _error(exc)
+
+
 # ---- page text --------------------------------------------------------------------------
 
 
@@ -54,18 +64,10 @@ def recognize_pages(pages: DataFrame, engine, content_col: str = "content") -> D
     """
 
     def run(batches):
-        fn = _engine(engine)
+        fn = engine_of(engine)
         for pdf in batches:
-            texts, errors = [], []
-            for content in pdf[content_col]:
-                try:
-                    if content is None or len(content) == 0:
-                        raise ValueError("no content")
-                    texts.append(fn(bytes(content)))
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(_error(exc))
+            found = [page_text(fn, content) for content in pdf[content_col]]
+            texts, errors = [t for t, _ in found], [e for _, e in found]
             yield pdf.assign(ocr_text=pd.Series(texts, dtype=object), error=pd.Series(errors, dtype=object))
 
     schema = T.StructType(
@@ -85,7 +87,7 @@ def recognize_layout(pages: DataFrame, engine, name_col: str = "image_name", con
     """
 
     def run(batches):
-        fn = _engine(engine)
+        fn = engine_of(engine)
         for pdf in batches:
             tsv, errors = [], []
             for content in pdf["content"]:
@@ -175,7 +177,7 @@ def detect_text(images: DataFrame, model, width: int = 320, height: int = 320, n
     """
 
     def run(batches):
-        net = _engine(model)
+        net = engine_of(model)
         for rb in batches:
             results = []
             for content in rb.column("content").to_pylist():
@@ -231,7 +233,7 @@ def recognize_regions(
         )
 
     def run(batches):
-        fn = _engine(engine)
+        fn = engine_of(engine)
         for pdf in batches:
             rows = []
             for name, content, bxs in zip(pdf["image_name"], pdf["content"], pdf["boxes"]):
@@ -273,7 +275,7 @@ def explode_pages(docs: DataFrame, renderer, dpi: int = 300, quality: int = 99,
     """
 
     def run(batches):
-        fn = _engine(renderer)
+        fn = engine_of(renderer)
         for pdf in batches:
             rows = []
             for name, content in zip(pdf["name"], pdf["content"]):

@@ -286,34 +286,42 @@ def _canonical(name) -> bool:
     return all(seg not in ("", ".") for seg in name.split("/"))
 
 
+def open_folder(root: str):
+    """A function from a name to the bytes of the file ``root + name``, null when it is missing.
+
+    A name resolves only when it names the file exactly (no '..', no empty or '.' segments).
+    """
+    from pyarrow import fs
+
+    source, base = fs.FileSystem.from_uri(root)
+
+    def read(name) -> bytes | None:
+        if not _canonical(name):
+            return None
+        path = base.rstrip("/") + "/" + name
+        try:
+            with source.open_input_stream(path) as file:
+                return file.read()
+        except (OSError, ValueError):
+            # Only a missing file is a missing page; after any other fault the task is tried again.
+            if "\0" not in name and source.get_file_info(path).is_file:
+                raise
+            return None
+
+    return read
+
+
 def read_bytes_by_name(df: DataFrame, root: str, name_col: str = "image_name") -> DataFrame:
     """Adds ``content``: the bytes of ``root + <name>`` read on the executors, null when missing.
 
     Only names travel through the plan; each task opens its own files, so bytes never cross a
-    shuffle. Works on streams and sees files written after the query started. A name resolves
-    only when it names the file exactly (no '..', no empty or '.' segments).
+    shuffle. Works on streams and sees files written after the query started.
     """
 
     def run(batches):
-        from pyarrow import fs
-
-        base_fs, base_path = fs.FileSystem.from_uri(root)
+        read = open_folder(root)
         for pdf in batches:
-            contents = []
-            for name in pdf[name_col]:
-                if not _canonical(name):
-                    contents.append(None)
-                    continue
-                path = base_path.rstrip("/") + "/" + name
-                try:
-                    with base_fs.open_input_stream(path) as f:
-                        contents.append(f.read())
-                except (OSError, ValueError):
-                    # Only a missing file is a missing page; after any other fault the task is tried again.
-                    if "\0" not in name and base_fs.get_file_info(path).is_file:
-                        raise
-                    contents.append(None)
-            yield pdf.assign(content=pd.Series(contents, dtype=object))
+            yield pdf.assign(content=pd.Series([read(name) for name in pdf[name_col]], dtype=object))
 
     schema = T.StructType(df.schema.fields + [T.StructField("content", T.BinaryType())])
     return df.mapInPandas(run, schema)

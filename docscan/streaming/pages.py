@@ -5,6 +5,7 @@
 * :func:`write_page_stream` appends JSON lines with the time as text to a folder sink; the file
   sink's commit log and the checkpoint make a restart neither repeat nor lose rows.
 * :func:`ocr_stream` adds the image, its recognised text and its base64 to each announcement.
+* :func:`recognize_once` does so only once for each page, however often it is announced.
 * :func:`load_page_record_stream` upserts the recognition output into the index and the document
   store micro-batch by micro-batch (``foreachBatch``), quarantining unreadable lines; replays of
   a batch are harmless because every sink write is keyed by batch id.
@@ -13,6 +14,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,8 @@ from docscan.functions.names import resolves_under
 from docscan.operators.events import parse_page_events
 from docscan.operators.page_index import PageIndex
 from docscan.operators.page_records import current_page_records, parse_page_records, quarantined_lines
-from docscan.operators.recognition import recognize_pages
-from docscan.sources.images import read_bytes_by_name
+from docscan.operators.recognition import engine_of, page_text, recognize_pages
+from docscan.sources.images import open_folder, read_bytes_by_name
 from docscan.sources.sinks import KeyedFolderSink
 
 # Broker columns of a page-topic message.
@@ -154,6 +156,48 @@ def ocr_stream(raw_events: DataFrame, images: DataFrame | str, engine, root: str
     )
 
 
+ONCE_STATE = "announcements long, last_announced long, ocr_text string, error string"
+
+
+def recognize_once(raw_events: DataFrame, root: str, engine) -> DataFrame:
+    """For each page that a micro-batch announces: ``image_name, announcements, last_announced, ocr_text, error``.
+
+    The counts are over the whole stream. Stream state remembers every page by its name, also across
+    restarts, and never expires. A recognised page keeps its text, and its image isn't read again; one that
+    failed, or wasn't found under ``root``, is tried again when it is next announced. A batch that is repeated
+    after a fault starts from the state before it. Messages without a name are left out.
+    """
+    opened = []  # the engine and the folder, once in each task
+
+    def update(key, batches, state):
+        announced, last, text, error = state.get if state.exists else (0, None, None, None)
+        for pdf in batches:
+            announced += len(pdf)
+            times = pdf["micros"].dropna()
+            last = max([*([] if last is None else [last]), *([int(times.max())] if len(times) else [])], default=None)
+        if text is None:
+            if not opened:
+                opened.extend([engine_of(engine), open_folder(root)])
+            recognise, read = opened
+            content = read(key[0])
+            text, error = (None, "image not found") if content is None else page_text(recognise, content)
+        state.update((announced, last, text, error))
+        yield pd.DataFrame({"image_name": [key[0]], "announcements": [announced], "last_announced": pd.array([last], "Int64"), "ocr_text": [text], "error": [error]})
+
+    events = parse_page_events(raw_events).where("image_name is not null").select("image_name", F.unix_micros("event_time").alias("micros"))
+    pages = events.groupBy("image_name").applyInPandasWithState(update, f"image_name string, {ONCE_STATE}", ONCE_STATE, "update", "NoTimeout")
+    return pages.withColumn("last_announced", F.timestamp_micros("last_announced"))
+
+
+def write_pages_once(pages: DataFrame, path: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> tuple[StreamingQuery, KeyedFolderSink]:
+    """Writes :func:`recognize_once`'s pages to a keyed sink in ``path``, which holds the latest state of each page."""
+    schema = "image_name string, announcements long, last_announced timestamp, ocr_text string, error string"
+    sink = KeyedFolderSink(path, order=("announcements",), schema=schema)
+    writer = pages.writeStream.outputMode("update").foreachBatch(sink.write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start(), sink
+
+
 def read_page_record_stream(spark: SparkSession, source: str, fmt: str = "text") -> DataFrame:
     """The recognition output folder as a stream of ``file, line`` rows."""
     return spark.readStream.format(fmt).load(source).select(
