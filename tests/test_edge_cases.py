@@ -5,17 +5,18 @@ import json
 from pyspark.sql import functions as F
 
 from docscan.functions.text import tokens
-from docscan.operators.page_records import json_object, parse_page_records
+from docscan.operators.page_records import accept_repeated_members, json_object, parse_page_records
 from docscan.operators.pages import paginate_text, text_lines
 from docscan.sources.images import PNG_SIGNATURE, image_size, read_bytes_by_name
 from docscan.sources.readers import read_field_arrays
 
 
 def test_a_line_is_one_json_object(spark):
-    lines = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{"b":2}', "[1]", "1", "", "{", None, '{"a":1},']
+    lines = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{"b":2}', "[1]", "1", "", "{", None, '{"a":1},', '{"a":1},"x":1', '{"a":1},"#end#"', '{"a":1}],[', "{'a':1}", '{"a":1,"a":2}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "n int, line string")
+    accept_repeated_members(rows)
     found = rows.select("n", json_object("line").isNotNull().alias("ok")).collect()
-    assert [r.n for r in found if r.ok] == [0, 1]
+    assert [r.n for r in found if r.ok] == [0, 1, len(lines) - 1]
 
 
 def test_large_images_are_not_broken_lines(spark):
