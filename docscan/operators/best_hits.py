@@ -60,10 +60,10 @@ def candidates(blocked: DataFrame, blocks: DataFrame, needed: DataFrame) -> Data
 
 def best_hits(blocked: DataFrame, blocks: DataFrame, qterms: DataFrame, n_docs: int, k: int = 10) -> DataFrame:
     """``query_id, doc_id, score, rank`` of the best ``k`` documents for each query (``query_id, term``)."""
-    asked = store(qterms.groupBy("query_id").agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("search")), "searches")
+    asked = qterms.groupBy("query_id").agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("search"))
     searches = asked.select("search").distinct().select("search", F.explode(F.split("search", " ")).alias("term"))
     blocks = store(blocks.join(searches.select("term").distinct(), "term", "left_semi"), "term-blocks")
-    needed = store(needed_impacts(searches, blocks, n_docs, k), "needed-impacts")
+    needed = needed_impacts(searches, blocks, n_docs, k)
     wanted = candidates(blocked, blocks, needed).join(needed.select("search", "term", "df"), "search")
     weights = blocked.join(store(wanted, "candidates"), ["term", "doc_id"]).withColumn("w", term_weight(n_docs))
     summed = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda total, x: total + x["w"])
