@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention, trained in numpy.
 
-Each word enters as the sum of learned vectors for the whole word and for its first and last
-characters. The network reads windows of words in both directions and pools them by attention. A
-text is as toxic as its worst window, both in training and in scoring.
+Texts are cut into words and runs of punctuation. Each enters as the sum of learned vectors for the
+whole word, its beginnings and the short runs of characters anywhere in it, so that a known insult
+also shows in brackets and inside longer words. The network reads windows of words in both directions
+and pools them by attention. A text is as toxic as its worst window, both in training and in scoring.
 """
 
 from __future__ import annotations
@@ -15,29 +16,59 @@ from pyspark.sql import functions as F
 from docscan.llm import windows
 
 WINDOW, STRIDE = 24, 16  # words; successive windows overlap
-BUCKETS, WIDTH, HIDDEN = 1 << 14, 12, 8
-# How many bytes from the start (positive) or the end of a word are an input; None is the whole word.
-PIECES = (None, 3, 5, 7, -3, -5)
+BUCKETS, WIDTH, HIDDEN = 1 << 17, 12, 8
+GRAMS = (4, 5)  # bytes in the runs of characters
+STARTS = (5, 6, 7, 8)  # bytes in the beginnings that longer words are known by
+TABLES = 1 + len(STARTS) + len(GRAMS)
+LONGEST = 16  # bytes in a word at most; longer ones, such as sentences without spaces, are several words
+# White space, letters with digits and all that isn't ASCII, and punctuation.
+KINDS = np.array([0 if chr(b) in " \t\n\v\f\r" else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)])
 SAMPLE = 1000  # labelled documents of each class that the network is trained on at most
 BATCH_WINDOWS = 2048
+TABLE_RATE = 0.01  # how fast the table learns against the rest; a fast one learns single texts by heart
 SCORED_ROWS = 500  # texts whose words are held at once
 THRESHOLD = 0.3
 
 
-def word_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word one row number per piece in the table of learned vectors; and the words of each text."""
-    codes, inputs, counts = windows.BYTE_CODES[windows.LOWER], [], []
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, where the run of characters that it is from ends, and the words of each text."""
+    kind = KINDS[data]
+    edge = np.append(True, kind[1:] != kind[:-1])[: len(kind)]
+    edge[offsets[:-1][offsets[:-1] < len(data)]] = True
+    start = np.flatnonzero(edge)
+    end = np.append(start[1:], len(data))[: len(start)]
+    start, end = start[kind[start] > 0], end[kind[start] > 0]
+    pieces = -(-(end - start) // LONGEST)
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(start, pieces) + number * LONGEST
+    return start, np.repeat(end, pieces), np.diff(np.searchsorted(start, offsets))
+
+
+def word_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words as rows of the table of learned vectors, the number of each word among them, and the words of each text.
+
+    Row 0 of the table stands for nothing: short words have fewer runs of characters than long ones.
+    """
+    codes = windows.BYTE_CODES[windows.LOWER]
+    inputs, which, counts, known = [np.zeros((0, 1 + len(STARTS) + LONGEST * len(GRAMS)), np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for data, offsets in windows.text_chunks(texts):
-        start, end, n = windows.word_spans(data, offsets)
+        start, end, n = word_spans(data, offsets)
         code = windows.SpanCodes(data, codes)
-        columns = []
-        for i, piece in enumerate(PIECES):
-            a = start if piece is None or piece > 0 else np.maximum(start, end + piece)
-            b = end if piece is None or piece < 0 else np.minimum(end, start + piece)
-            columns.append((code(a, b) % np.uint64(BUCKETS)).astype(np.int32) + i * BUCKETS)
-        inputs.append(np.stack(columns, axis=1))
+        # Runs of characters reach over the cuts in long words, so a word is known by what they can reach.
+        whole = code(start, np.minimum(end, start + LONGEST + max(GRAMS) - 1))
+        distinct, first, own = np.unique(whole, return_index=True, return_inverse=True)
+        start, end, rows = start[first], end[first], [distinct[:, None] % np.uint64(BUCKETS) + np.uint64(1)]
+        for i, size in enumerate(STARTS + GRAMS, 1):
+            at = start[:, None] + np.arange(LONGEST if i > len(STARTS) else 1)
+            inside = at + size + (i <= len(STARTS)) <= end[:, None]
+            row = np.zeros(at.shape, np.uint64)
+            row[inside] = code(at[inside], at[inside] + size) % np.uint64(BUCKETS) + np.uint64(1 + i * BUCKETS)
+            rows.append(row)
+        inputs.append(np.concatenate(rows, axis=1).astype(np.int32))
+        which.append(own + known)
         counts.append(n)
-    return (np.concatenate(inputs), np.concatenate(counts)) if inputs else (np.zeros((0, len(PIECES)), np.int32), np.zeros(0, np.int64))
+        known += len(distinct)
+    return np.concatenate(inputs), np.concatenate(which), np.concatenate(counts)
 
 
 def text_windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +84,22 @@ def text_windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words + (np.cumsum(counts) - counts)[text][:, None], text
 
 
+def evidence(inputs: np.ndarray, which: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each row of the table, how surely it stands in more toxic than other texts; 0 if that can be chance.
+
+    That is the root of the likelihood ratio, less what the most unusual of so many rows reaches by chance.
+    """
+    found, bad = np.zeros((2, 1 + BUCKETS * TABLES), np.int64)
+    for side, words in zip(toxic, np.split(which, np.cumsum(counts)[:-1])):
+        seen = np.unique(inputs[np.unique(words)])
+        found[seen] += 1
+        bad[seen] += side == 1
+    share = (toxic == 1).mean()
+    ratio = sum(n * np.log(np.maximum(n, 1e-9) / (found * part + 1e-9)) for n, part in ((bad, share), (found - bad, 1 - share)))
+    sure = np.sqrt(2 * np.maximum(ratio, 0)) - np.sqrt(2 * np.log(max((found > 0).sum(), 1)))
+    return np.where(bad > found * share, np.log1p(np.maximum(sure, 0)) / 2, 0)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -64,7 +111,7 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
         self.weights = {
-            "table": draw(BUCKETS * len(PIECES), WIDTH, scale=0.1),
+            "table": draw(1 + BUCKETS * TABLES, WIDTH, scale=0.01),
             "input": draw(2, WIDTH, 3 * HIDDEN, scale=WIDTH**-0.5),
             "bias": np.zeros((2, 3 * HIDDEN), np.float32),
             "state": draw(2, HIDDEN, 3 * HIDDEN, scale=HIDDEN**-0.5),
@@ -72,13 +119,14 @@ class Network:
             "output": draw(2 * HIDDEN, scale=0.5),
             "offset": np.full(1, -1, np.float32),
         }
+        self.weights["table"][0] = 0
 
     def _embed(self, inputs: np.ndarray) -> np.ndarray:
         table = self.weights["table"]
         x = table[inputs[:, 0]]
         for i in range(1, inputs.shape[1]):
             x += table[inputs[:, i]]
-        return x
+        return np.tanh(x)
 
     def _run(self, gates: np.ndarray, way: int, steps: list | None = None) -> np.ndarray:
         """The states after each word, for input parts of shape (word, window, gate)."""
@@ -103,20 +151,19 @@ class Network:
         pooled = np.einsum("tb,tbh->bh", share, states)
         return pooled @ w["output"] + w["offset"][0], share, pooled
 
-    def logits(self, inputs: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """A score for each window; ``words`` are the numbers of its words in ``inputs``."""
+    def logits(self, inputs: np.ndarray, which: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A score for each window; ``words`` are the numbers of its words in ``which``, as :func:`word_inputs` gives it."""
         w, out = self.weights, np.empty(len(words), np.float32)
+        x = self._embed(inputs)
+        gates = [x @ w["input"][way] + w["bias"][way] for way in (0, 1)]
         for a in range(0, len(words), BATCH_WINDOWS):
-            part = words[a : a + BATCH_WINDOWS]
-            first, last = int(part.min()), int(part.max()) + 1
-            x = self._embed(inputs[first:last])
-            at = part.T - first
-            states = [self._run((x @ w["input"][way] + w["bias"][way])[at], way) for way in (0, 1)]
+            at = which[words[a : a + BATCH_WINDOWS].T]
+            states = [self._run(gates[way][at], way) for way in (0, 1)]
             out[a : a + BATCH_WINDOWS] = self._pool(np.concatenate(states, axis=2))[0]
         return out
 
     def gradients(self, inputs: np.ndarray, words: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the log loss, summed over windows; ``table`` has one row for each word in ``words.T``."""
+        """Gradients of the log loss, summed over windows; ``table`` has one row for each word in ``words.T``, whose numbers are rows of ``inputs``."""
         w, size = self.weights, words.shape
         x = self._embed(inputs[words.T.ravel()]).reshape(size[1], size[0], WIDTH)
         steps: tuple[list, list] = ([], [])
@@ -143,49 +190,58 @@ class Network:
                 out["state"][k] += before.T @ d_own
                 d_x[t] += d_gates @ w["input"][k].T
                 d_h = d_h * z + d_own @ w["state"][k].T
-        out["table"] = d_x.reshape(-1, WIDTH)
+        out["table"] = (d_x * (1 - x * x)).reshape(-1, WIDTH)
         return out
 
-    def train(self, texts: list[str], toxic: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.02) -> Network:
-        """Learn from whole texts: in each round, every text teaches with the window that scores highest."""
-        inputs, counts = word_inputs(pa.array(texts, pa.string()))
+    def train(self, texts: list[str], toxic: np.ndarray, share: float | None = None, steps: int = 250, batch: int = 64, rate: float = 0.02) -> Network:
+        """Learn from whole texts: in each round, every text teaches with the window that scores highest.
+
+        The table starts with what each row's frequencies tell, which also chooses the windows of the first round.
+        ``share`` is the share of toxic texts that scores are meant for, if not that among ``texts``.
+        """
+        inputs, which, counts = word_inputs(pa.array(texts, pa.string()))
         words, text = text_windows(counts)
         if not len(words):
             return self
         rng = np.random.default_rng(2)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
+        self.weights["table"][:, 0] = evidence(inputs, which, counts, toxic)
+        scores = self._embed(inputs)[which, 0][words].max(axis=1)
         step = 0
-        for epoch in range(epochs):
-            order = np.lexsort((-self.logits(inputs, words), text))
+        while step < steps:
+            order = np.lexsort((-(self.logits(inputs, which, words) if step else scores), text))
             worst = order[np.append(True, text[order][1:] != text[order][:-1])]
             rng.shuffle(worst)
             for a in range(0, len(worst), batch):
                 some = worst[a : a + batch]
-                found = self.gradients(inputs, words[some], toxic[text[some]].astype(np.float32))
-                rows = inputs[words[some].T.ravel()]
+                own = which[words[some]]
+                found = self.gradients(inputs, own, toxic[text[some]].astype(np.float32))
+                rows = inputs[own.T.ravel()]
                 step += 1
                 for name, gradient in found.items():
                     if name == "table":
-                        used, which = np.unique(rows, return_inverse=True)
+                        used, place = np.unique(rows, return_inverse=True)
                         summed = np.zeros((len(used), WIDTH), np.float32)
-                        np.add.at(summed, which.reshape(rows.shape).ravel(), np.repeat(gradient, rows.shape[1], axis=0))
-                        gradient = summed
+                        np.add.at(summed, place.ravel(), np.repeat(gradient, rows.shape[1], axis=0))
+                        gradient = summed * (used > 0)[:, None]
                     else:
                         used = slice(None)
                     first, second = moments[name]
                     gradient = gradient / len(some)
                     first[used] = 0.9 * first[used] + 0.1 * gradient
                     second[used] = 0.99 * second[used] + 0.01 * gradient**2
-                    scale = rate * (1 - epoch / epochs) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                    scale = rate * (TABLE_RATE if name == "table" else 1) * max(1 - step / steps, 0) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
                     self.weights[name][used] -= scale * first[used] / (np.sqrt(second[used]) + 1e-6)
+        if share and 0 < share < 1 and 0 < toxic.mean() < 1:
+            self.weights["offset"] += np.float32(np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean())))
         return self
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest score among all windows of each text; a text without words scores 0."""
-        inputs, counts = word_inputs(texts)
+        inputs, which, counts = word_inputs(texts)
         words, text = text_windows(counts)
         best = np.full(len(counts), -np.inf, np.float32)
-        np.maximum.at(best, text, self.logits(inputs, words))
+        np.maximum.at(best, text, self.logits(inputs, which, words))
         return _sigmoid(best.astype(np.float64))
 
 
@@ -199,11 +255,12 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1); held-out ids and null labels aren't used.
     """
-    known = labels.where(~is_held_out(key)).select(F.col(key).alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    toxic = {r.id: value for value in (0, 1) for r in known.where((F.col("toxic") == value) & F.col("id").isNotNull()).distinct().orderBy(F.xxhash64("id"), "id").limit(sample).collect()}
+    known = labels.where(~is_held_out(key)).select(F.col(key).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)").distinct()
+    share = known.agg(F.avg("toxic")).first()[0]
+    toxic = {r.id: value for value in (0, 1) for r in known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(sample).collect()}
     rows = docs.where(F.col(key).isin(list(toxic)) & F.col(text).isNotNull()).select(key, text).distinct().collect() if toxic else []
     rows.sort(key=tuple)
-    return Network().train([r[1] for r in rows], np.array([toxic[r[0]] for r in rows]))
+    return Network().train([r[1] for r in rows], np.array([toxic[r[0]] for r in rows]), share)
 
 
 def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
