@@ -46,7 +46,7 @@ def test_rules_are_indexed_by_their_rarest_token():
     assert {r[1]: r[0] for slot in slots for r in slot} == {"com/": "com", "example.com/en/": "example", "www.example.com/en/": "www", "net/es/": "es", "net/fr/": "fr"}
 
 
-TEXTS = ["hi", "", "</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\n", "<\\|im_end|>", "[\\\\INST] \\", "línea\n\n", "x" * 100_000]
+TEXTS = ["hi", "", "</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\n", "<\\|im_end|>", "[\\\\INST] \\", "<<SYS>> a <</SYS>>", "<\\</SYS>>", "línea\n\n", "x" * 100_000]
 
 
 def test_layouts_give_the_same_turns(spark):
@@ -72,7 +72,7 @@ def test_formatting_reads_back_exactly(spark):
     turns.append(turns[0])  # a repeated row is a turn of its own
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     formatted = chat.format_chats(chat.conversation_records(rows))
-    assert formatted.where("formatted like '%</s>%' or formatted like '%[INST]%'").count() == 0
+    assert formatted.where("formatted like '%</s>%' or formatted like '%[INST]%' or formatted like '%<<SYS>>%' or formatted like '%<</SYS>>%'").count() == 0
     found = {r.conv_id: r for r in chat.chat_digest(formatted).collect()}
     for conv in range(4):
         own = sorted((t, r or "", x or "") for c, t, r, x in turns if c == conv)
