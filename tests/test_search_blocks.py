@@ -22,6 +22,7 @@ def test_blocks_count_and_rank_as_one(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_DOCS", 40)
     scores = S.score_matches(corpus, qterms, 300).collect()
     assert len(scores) == len(want) and {(r.query_id, r.doc_id) for r in scores} == want
+    assert {tuple(r) for r in S.match_documents(corpus, qterms, 300).collect()} == want
     best = {(r.query_id, r["rank"]): (r.doc_id, r.score, r.total) for r in S.best_and_total(corpus, qterms, 300, 10).collect()}
     assert best == whole and len(best) == 40
     for q in range(1, 5):
