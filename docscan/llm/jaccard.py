@@ -19,8 +19,7 @@ from docscan.llm import windows
 from docscan.llm.cells import meet_in_cells
 from docscan.llm.graph import components
 
-# N-grams in a fragment of a family, and documents compared at once with the rest of it.
-FAMILY_FRAGMENT, FAMILY_ROWS = 2048, 256
+FAMILY_FRAGMENTS = 4  # parts of the order of a family's n-grams
 PART_GRAMS = 4_000_000  # n-grams in a part of a family; a task holds two parts
 
 
@@ -110,46 +109,68 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     return components(rarest.join(first, "gram").select("a", F.col("id").alias("b")))
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places in several ranges, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 def join_family(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The smallest id that each document of a family reaches by links.
 
-    Documents reached so far are compared, some at a time, with those not reached yet. So a large
-    group of near copies takes one comparison for each document rather than one for each pair.
+    A document is compared only with those not reached yet that share one of the rarest n-grams that
+    partners must share. So a family of many separate groups costs little more than the groups, and a
+    large group of near copies takes one comparison for each document rather than one for each pair.
     """
     counts = np.array([len(s) for s in sets])
-    _, gram = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(counts)
+    _, gram, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    by_uses = np.argsort(uses, kind="stable")
+    place = np.empty(len(uses), np.int64)
+    place[by_uses] = np.arange(len(uses))
     row = np.repeat(np.arange(len(sets)), counts)
-    uses = np.bincount(gram)
-    keep = uses[gram] > 1
-    gram, row = (np.cumsum(uses > 1) - 1)[gram[keep]], row[keep]
-    order = np.argsort(gram, kind="stable")
-    gram, row = gram[order], row[order]
-    edges = np.searchsorted(gram, np.arange(0, (gram[-1] if len(gram) else 0) + FAMILY_FRAGMENT + 1, FAMILY_FRAGMENT))
-
-    def linked(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which of ``others`` link with any of ``some``: partial overlaps of each fragment, summed by pair."""
-        overlap = np.zeros((len(others), len(some)), np.float32)
-        place, mine = np.full(len(sets), -1), np.full(len(sets), -1)
-        place[others], mine[some] = np.arange(len(others)), np.arange(len(some))
-        for number, (a, b) in enumerate(zip(edges, edges[1:])):
-            r, g = row[a:b], gram[a:b] - number * FAMILY_FRAGMENT
-            left, right = np.zeros((len(others), FAMILY_FRAGMENT), np.float32), np.zeros((len(some), FAMILY_FRAGMENT), np.float32)
-            left[place[r][place[r] >= 0], g[place[r] >= 0]] = 1
-            right[mine[r][mine[r] >= 0], g[mine[r] >= 0]] = 1
-            overlap += left @ right.T
-        union = counts[others][:, None] + counts[some][None, :] - overlap
-        return (100 * overlap.astype(np.int64) >= percent * union.astype(np.int64)).any(axis=1)
-
-    component = ids.copy()
-    open_rows = np.argsort(-np.bincount(row, minlength=len(sets)) / counts, kind="stable")  # those with least of their own first
-    while len(open_rows):
-        reached, queue, open_rows = [open_rows[0]], [open_rows[0]], open_rows[1:]
-        while queue and len(open_rows):
-            some, queue = np.array(queue[:FAMILY_ROWS]), queue[FAMILY_ROWS:]
-            near = np.concatenate([linked(some, part) for part in np.array_split(open_rows, len(open_rows) // 4096 + 1)])
-            reached += open_rows[near].tolist()
-            queue += open_rows[near].tolist()
-            open_rows = open_rows[~near]
+    order = np.sort(row * len(uses) + place[gram])  # each document's n-grams, the rarest first
+    gram, uses = order % len(uses), uses[by_uses]
+    bounds = np.searchsorted(np.cumsum(uses), len(gram) * np.arange(1, FAMILY_FRAGMENTS) / FAMILY_FRAGMENTS)
+    cuts = np.searchsorted(order, np.arange(len(sets))[:, None] * len(uses) + np.concatenate([[0], bounds, [len(uses)]]))
+    telling = counts + percent * -counts // 100 + 1
+    tells = np.arange(len(gram)) - np.repeat(ends - counts, counts) < np.repeat(telling, counts)
+    is_open, marked = np.ones(len(sets), bool), np.zeros(len(uses), bool)
+
+    def holders() -> tuple[np.ndarray, np.ndarray]:
+        """The open documents that each n-gram is among the rarest of, and where each n-gram's begin."""
+        at = np.flatnonzero(tells & is_open[row])
+        return row[at[np.argsort(gram[at], kind="stable")]], np.append(0, np.cumsum(np.bincount(gram[at], minlength=len(uses))))
+
+    def linked(one: int) -> np.ndarray:
+        """The open documents that link with ``one``: overlaps are summed fragment by fragment, as long as they can still suffice."""
+        own = gram[ends[one] - counts[one] : ends[one]]
+        rarest = own[: telling[one]]
+        near = held[_ranges(begin[rarest], begin[rarest + 1] - begin[rarest])]
+        near = np.unique(near[is_open[near]])
+        needed, overlap = -(-percent * (counts[near] + counts[one]) // (100 + percent)), np.zeros(len(near), np.int64)
+        marked[own] = True
+        for a, b in zip(range(FAMILY_FRAGMENTS), range(1, FAMILY_FRAGMENTS + 1)):
+            sizes = cuts[near, b] - cuts[near, a]
+            overlap += _sums(marked[gram[_ranges(cuts[near, a], sizes)]].astype(np.int64), sizes)
+            possible = overlap + np.minimum(ends[near] - cuts[near, b], ends[one] - cuts[one, b]) >= needed
+            near, needed, overlap = near[possible], needed[possible], overlap[possible]
+        marked[own] = False
+        return near
+
+    component, left, listed = ids.copy(), len(sets), len(sets)
+    held, begin = holders()
+    for start in np.argsort(-np.bincount(row, uses[gram] > 1) / counts, kind="stable"):  # those with least of their own first
+        if not is_open[start]:
+            continue
+        is_open[start], reached, left = False, [start], left - 1
+        for one in reached:  # grows meanwhile
+            if not left:
+                break
+            if 2 * left < listed:
+                (held, begin), listed = holders(), left
+            near = linked(one)
+            is_open[near], left = False, left - len(near)
+            reached += near.tolist()
         component[reached] = ids[reached].min()
     return component
 

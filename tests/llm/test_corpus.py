@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -109,6 +110,14 @@ def test_near_copies(docs, small_blocks, monkeypatch):
     assert jaccard.link_documents(frame.limit(0)).count() == 0
 
 
+def test_a_family_of_many_groups_takes_little_time():
+    # Pairs of near copies that one common n-gram holds together.
+    sets = [np.append(0, np.arange(20) + 1 + 20 * (i // 2)) for i in range(6000)]
+    start = time.process_time()
+    assert jaccard.join_family(np.arange(6000), sets, 80).tolist() == [i // 2 * 2 for i in range(6000)]
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("digest", [exact.sha256, lambda text: F.length(text).cast("string")], ids=["sha256", "colliding"])
 def test_exact_copies(docs, digest):
     frame, rows = docs
