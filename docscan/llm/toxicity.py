@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,8 +111,10 @@ class Network:
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
+        # Drawn part by part, so that the large table is never held in double precision.
+        table = np.concatenate([draw(BUCKETS, WIDTH, scale=0.01) for _ in range(TABLES)] + [draw(1, WIDTH, scale=0.01)])
         self.weights = {
-            "table": draw(1 + BUCKETS * TABLES, WIDTH, scale=0.01),
+            "table": table,
             "input": draw(2, WIDTH, 3 * HIDDEN, scale=WIDTH**-0.5),
             "bias": np.zeros((2, 3 * HIDDEN), np.float32),
             "state": draw(2, HIDDEN, 3 * HIDDEN, scale=HIDDEN**-0.5),
@@ -204,7 +207,8 @@ class Network:
         if not len(words):
             return self
         rng = np.random.default_rng(2)
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
+        met = np.unique(inputs)  # the only rows of the table that learn
+        moments = {k: np.zeros((2, *(v[: len(met)] if k == "table" else v).shape), np.float32) for k, v in self.weights.items()}
         self.weights["table"][:, 0] = evidence(inputs, which, counts, toxic)
         scores = self._embed(inputs)[which, 0][words].max(axis=1)
         step = 0
@@ -224,14 +228,15 @@ class Network:
                         summed = np.zeros((len(used), WIDTH), np.float32)
                         np.add.at(summed, place.ravel(), np.repeat(gradient, rows.shape[1], axis=0))
                         gradient = summed * (used > 0)[:, None]
+                        at = np.searchsorted(met, used)
                     else:
-                        used = slice(None)
+                        used = at = slice(None)
                     first, second = moments[name]
                     gradient = gradient / len(some)
-                    first[used] = 0.9 * first[used] + 0.1 * gradient
-                    second[used] = 0.99 * second[used] + 0.01 * gradient**2
+                    first[at] = 0.9 * first[at] + 0.1 * gradient
+                    second[at] = 0.99 * second[at] + 0.01 * gradient**2
                     scale = rate * (TABLE_RATE if name == "table" else 1) * max(1 - step / steps, 0) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-                    self.weights[name][used] -= scale * first[used] / (np.sqrt(second[used]) + 1e-6)
+                    self.weights[name][used] -= scale * first[at] / (np.sqrt(second[at]) + 1e-6)
         if share and 0 < share < 1 and 0 < toxic.mean() < 1:
             self.weights["offset"] += np.float32(np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean())))
         return self
@@ -274,7 +279,10 @@ def score_toxicity(docs: DataFrame, network: Network, text: str = "text") -> Dat
         for batch in batches:
             for first in range(0, len(batch), SCORED_ROWS):
                 part = batch.slice(first, SCORED_ROWS)
-                yield pa.RecordBatch.from_pydict({"row": part["row"], "score": shared.value.score(part["text"])})
+                texts = pc.fill_null(pc.struct_field(part["row"], place), "")
+                yield pa.RecordBatch.from_pydict({"row": part["row"], "score": shared.value.score(texts)})
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # The text is sent once, inside its row.
+    place = docs.columns.index(text)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")

@@ -42,8 +42,10 @@ def mix(codes: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    one = np.ones(1, np.uint64)
-    return tuple(np.concatenate([one, np.cumprod(np.full(size, b, np.uint64))]) for b in (BASE, INVERSE))
+    tables = np.ones((2, size), np.uint64)
+    for table, b in zip(tables, (BASE, INVERSE)):
+        np.cumprod(np.broadcast_to(b, size - 1), out=table[1:])
+    return tuple(tables)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,7 +75,7 @@ class SpanCodes:
     """Codes of any spans of some bytes, from running sums over them."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray):
-        up, self.down = _powers(1 << max(len(data), CHUNK_BYTES * 2).bit_length())
+        up, self.down = _powers(1 << (max(len(data), CHUNK_BYTES) - 1).bit_length())
         self.sums = np.append(np.uint64(0), np.cumsum(codes[data] * up[: len(data)]))
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -71,3 +72,11 @@ def test_gradients_match_small_changes_of_the_loss():
                 losses.append(loss())
             weights[place] = before
             assert found[name][place] == pytest.approx((losses[0] - losses[1]) / 0.02, abs=2e-3)
+
+
+def test_a_new_network_takes_little_more_memory_than_its_table():
+    tracemalloc.start()
+    table = toxicity.Network().weights["table"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * table.nbytes
