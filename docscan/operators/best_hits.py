@@ -3,7 +3,8 @@
 A term's postings are dealt into blocks by their weight in their document. How many postings each block
 holds, and its greatest and least weight, tell before any posting is read what the best ``k`` hits of a search
 score at least. A document can only get there when one of the search's terms weighs enough in it, so
-the blocks that lie below are skipped. Searches for the same terms are answered together.
+the blocks that lie below are skipped. The documents left are scored for all searches at once, block after
+block of documents, so that nothing stored or shuffled grows with searches times documents.
 
 The hits, their scores and their order are those of ``search.top_hits`` over ``search.score_matches``.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docscan.operators.scoring import distinct_searches, score_blocks
 from docscan.operators.search import term_weight, top_hits
 from docscan.session import store
 
@@ -60,15 +62,16 @@ def candidates(blocked: DataFrame, blocks: DataFrame, needed: DataFrame) -> Data
 
 def best_hits(blocked: DataFrame, blocks: DataFrame, qterms: DataFrame, n_docs: int, k: int = 10) -> DataFrame:
     """``query_id, doc_id, score, rank`` of the best ``k`` documents for each query (``query_id, term``)."""
-    asked = qterms.groupBy("query_id").agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("search"))
-    searches = asked.select("search").distinct().select("search", F.explode(F.split("search", " ")).alias("term"))
-    blocks = store(blocks.join(searches.select("term").distinct(), "term", "left_semi"), "term-blocks")
-    needed = needed_impacts(searches, blocks, n_docs, k)
-    wanted = candidates(blocked, blocks, needed).join(needed.select("search", "term", "df"), "search")
-    weights = blocked.join(store(wanted, "candidates"), ["term", "doc_id"]).withColumn("w", term_weight(n_docs))
-    summed = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda total, x: total + x["w"])
-    scored = weights.groupBy("search", "doc_id").agg(F.round(summed, 6).alias("score"))
-    best = top_hits(scored.withColumnRenamed("search", "query_id"), k).withColumnRenamed("query_id", "search")
+    searches, asked = distinct_searches(qterms)
+    terms = searches.select("search", F.explode("terms").alias("term"))
+    blocks = store(blocks.join(terms.select("term").distinct(), "term", "left_semi"), "term-blocks")
+    # What the least demanding search needs of each term: a document is listed once, not for each search.
+    least = needed_impacts(terms, blocks, n_docs, k).groupBy("term", "df").agg(F.min("enough").alias("enough"))
+    least = store(least.withColumn("search", F.lit(0)), "needed-impacts")
+    wanted = store(candidates(blocked, blocks, least).select("doc_id"), "candidates")
+    weights = blocked.join(wanted, "doc_id", "left_semi").join(least.select("term", "df"), "term").withColumn("w", term_weight(n_docs))
+    found = score_blocks(weights, searches, n_docs, k).select(F.col("search").alias("query_id"), "doc_id", "score")
+    best = top_hits(found, k).withColumnRenamed("query_id", "search")
     return asked.join(best, "search").select("query_id", "doc_id", "score", "rank")
 
 

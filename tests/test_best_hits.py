@@ -37,3 +37,22 @@ def test_most_postings_of_a_frequent_term_are_skipped(spark):
     left = B.candidates(blocked, blocks, B.needed_impacts(searches, blocks, 5000, 10)).groupBy("search").count().collect()
     assert blocked.where("term = 'the'").count() == 5000
     assert all(10 <= r["count"] < 1000 for r in left) and len(left) == 2
+
+
+def test_what_is_stored_does_not_grow_with_searches_times_documents(spark, monkeypatch):
+    stored, store = {}, B.store
+
+    def measured(df, purpose):
+        kept = store(df, purpose)
+        stored[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(B, "store", measured)
+    # Equal documents: none of them can be left out for any search.
+    postings = spark.createDataFrame([(t, doc, 1, 4) for doc in range(500) for t in "abcd"], "term string, doc_id long, tf long, doc_length long")
+    sets = ["a", "b", "c", "d", "ab", "ac", "ad", "bc", "bd", "cd", "abc", "abd", "acd", "bcd", "abcd"]
+    qterms = spark.createDataFrame([(q, t) for q, terms in enumerate(sets) for t in terms], "query_id long, term string")
+    blocked = B.in_blocks(postings)
+    found = B.best_hits(blocked, B.describe_blocks(blocked), qterms, 500, 10).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id) for r in found) == [(q, i + 1, i) for q in range(len(sets)) for i in range(10)]
+    assert max(stored.values()) <= 500
