@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from docscan.operators import phrases
 from docscan.operators.phrases import match_phrases, term_positions
 from docscan.operators.search import RECORD_TEXT_COLUMNS
 from docscan.plans.search import phrase_search
@@ -46,3 +47,15 @@ def test_logged_searches(spark, request, which):
     want = scan(records.items(), [(q["query_id"], q["query"]) for q in table("search_requests")])
     rows = phrase_search(spark, folder).collect()
     assert {(r.query_id, r.record_id): r.occurrences for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_possible_starts_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_POSITIONS", 50)  # documents in several blocks
+    records = [(i, "a b " * (i % 5) + "c", "b a") for i in range(60)]
+    queries = [(q, text) for q, text in enumerate(["a b", "b a", "a b a b c", "c b", "c", "b c", "a", "d a", "a b"])]
+    docs = spark.createDataFrame(records, "id long, a string, b string")
+    found = match_phrases(term_positions(docs, "id", ["a", "b"]), spark.createDataFrame(queries, "query_id long, query string"))
+    assert {tuple(r)[:2]: r[2] for r in found.collect()} == scan([(i, t) for i, *t in records], queries)
+    # The only join after the blocks is that with the numbers of the searches.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "FlatMapCoGroupsInArrow" in plan
