@@ -1,9 +1,9 @@
 """Jaccard join of documents on their word n-grams, by fragments of the global n-gram order.
 
-The order of all n-grams is cut into fragments, which are handled apart. A first pass counts for
-each document, fragment by fragment, how many of its n-grams any different document has. Only
-documents for which the sum reaches the threshold can have a partner. Among these, n-grams are
-ordered by rarity, and documents that share none of their rarest ones can't be partners either.
+The order of all n-grams is cut into fragments, which are handled apart. A first pass counts, fragment
+by fragment, how many different documents have each n-gram. Only documents that share enough of theirs
+can have a partner. The same counts order n-grams by rarity, and documents that share none of their
+rarest ones can't be partners either.
 That leaves families of documents. Inside a family, the overlaps of pairs are again counted by
 fragments and summed. A large family is compared part by part, in several tasks.
 """
@@ -56,6 +56,7 @@ def document_sets(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
 def possible_partners(docs: DataFrame, classes: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
     """``id``, ``n`` and n-grams of the classes that share enough n-grams with others to have a partner.
 
+    The first ``rarest`` of the ``grams`` are the rarest shared ones: partners have one of these in common.
     ``classes`` has one ``id`` for each set of n-grams, so copies aren't counted as others.
     """
     total = windows.text_bytes(docs, text)
@@ -73,38 +74,38 @@ def possible_partners(docs: DataFrame, classes: DataFrame, size: int, percent: i
 
     def send(group: tuple, table: pa.Table, chosen: pa.Table) -> pa.Table:
         keys = own(table, _ids(chosen))[1] if len(chosen) else np.zeros(0, np.uint64)
-        return windows.send_keys(np.unique(keys), group[0].as_py(), bits)
+        return windows.send_uses(*np.unique(keys, return_counts=True), group[0].as_py(), bits)
 
     def pick(table: pa.Table, replies: pa.Table) -> pa.Table:
-        chosen = replies.filter(replies["flags"].is_null())
+        chosen = replies.filter(replies["uses"].is_null())
         if not len(chosen):
-            return pa.table({"id": table["id"][:0], "n": pa.array([], pa.int64()), "grams": pa.array([], pa.list_(pa.int64()))})
+            return pa.table({"id": table["id"][:0], "n": pa.array([], pa.int64()), "rarest": pa.array([], pa.int32()), "grams": pa.array([], pa.list_(pa.int64()))})
         ids, keys, counts = own(table, _ids(chosen))
-        distinct, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
-        shared = windows.read_flags(replies.filter(replies["flags"].is_valid()), distinct, bits) | (uses > 1)
-        enough = np.flatnonzero(100 * _sums(shared[which].astype(np.int64), counts) >= percent * counts)
-        sets = np.split(keys.view(np.int64), np.cumsum(counts)[:-1])
-        return pa.table({"id": pa.array(ids[enough], table["id"].type), "n": counts[enough], "grams": pa.array([sets[i] for i in enough], pa.list_(pa.int64()))})
-
-    sent = blocks.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(send, windows.SENT)
-    replies = windows.shared_keys(sent, earlier=False).withColumn("ids", F.lit(None).cast(members.schema["ids"].dataType))
-    chosen = members.select("block", F.lit(-1).alias("fragment"), F.lit(None).cast("binary").alias("flags"), "ids")
+        distinct, which = np.unique(keys, return_inverse=True)
+        uses = windows.read_uses(replies.filter(replies["uses"].is_valid()), distinct, bits)[which]
+        spare = _sums((uses > 1).astype(np.int64), counts) + percent * -counts // 100
+        enough, ends = np.flatnonzero(spare >= 0), np.cumsum(counts)
+        grams = []
+        for a, b in zip((ends - counts)[enough], ends[enough]):
+            # N-grams of one document only come last; all documents order the others alike.
+            order = np.lexsort((keys[a:b], uses[a:b], uses[a:b] < 2))
+            grams.append(keys[a:b][order].view(np.int64))
+        return pa.table({"id": pa.array(ids[enough], table["id"].type), "n": counts[enough], "rarest": pa.array(spare[enough] + 1, pa.int32()), "grams": pa.array(grams, pa.list_(pa.int64()))})
+
+    sent = blocks.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(send, windows.COUNTED)
+    replies = windows.total_uses(sent).withColumn("ids", F.lit(None).cast(members.schema["ids"].dataType))
+    chosen = members.select("block", F.lit(-1).alias("fragment"), F.lit(None).cast("binary").alias("uses"), "ids")
     kind = docs.schema[key].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(replies.unionByName(chosen).groupBy("block")).applyInArrow(pick, f"id {kind}, n long, grams array<long>")
+    return blocks.groupBy("block").cogroup(replies.unionByName(chosen).groupBy("block")).applyInArrow(pick, f"id {kind}, n long, rarest int, grams array<long>")
 
 
 def _ids(chosen: pa.Table) -> np.ndarray:
     return np.concatenate([i.values.to_numpy() for i in chosen["ids"]])
 
 
-def families(sets: DataFrame, percent: int) -> DataFrame:
+def families(sets: DataFrame) -> DataFrame:
     """Puts documents into one family when they share one of the rarest n-grams that partners must share."""
-    grams = sets.select("id", "n", F.explode("grams").alias("gram"))
-    uses = grams.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1")
-    ranked = grams.join(uses, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("grams"))
-    # N-grams of one document only come first in the order and take up places.
-    places = F.size("grams") - F.ceil(F.col("n") * percent / 100) + 1
-    rarest = ranked.where(places > 0).select("id", F.explode(F.slice("grams", F.lit(1), places.cast("int"))).alias("gram")).select("id", "gram.gram")
+    rarest = sets.select("id", F.explode(F.slice("grams", F.lit(1), F.col("rarest"))).alias("gram"))
     first = rarest.groupBy("gram").agg(F.min("id").alias("a"))
     return components(rarest.join(first, "gram").select("a", F.col("id").alias("b")))
 
@@ -188,7 +189,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     described = windows.write_and_read(document_sets(docs, size, key, text), "document-sets")
     classes = windows.write_and_read(described.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("id")), "classes")
     sets = windows.write_and_read(possible_partners(docs, classes.where("id is not null"), size, percent, key, text), "partners")
-    family = families(sets, percent).select("id", F.col("component").alias("family"))
+    family = families(sets).select("id", F.col("component").alias("family"))
 
     def join(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()

@@ -73,6 +73,6 @@ def remove_repeats(docs: DataFrame, size: int = 13, key: str = "doc_id", text: s
         })
 
     sent = blocks.select("block", "id", "text", "other").groupBy("block").applyInArrow(send, windows.SENT)
-    replies = windows.shared_keys(sent, earlier=True)
+    replies = windows.earlier_keys(sent)
     kind, other = docs.schema[key].dataType.simpleString(), blocks.schema["other"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(remove, f"{key} {kind}, text string, n_words long, n_removed long, other {other}")

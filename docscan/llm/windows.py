@@ -146,9 +146,14 @@ def fragment_bits(size: int) -> int:
     return max(size // 6 // FRAGMENT_KEYS, 1).bit_length()
 
 
+def _fragment_edges(keys: np.ndarray, bits: int) -> list[int]:
+    """Where each fragment's keys begin among sorted ones, and where the last end."""
+    return np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
+
+
 def send_keys(keys: np.ndarray, block: int, bits: int) -> pa.Table:
     """The distinct keys of a block, sorted, as one message to each fragment."""
-    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
+    edges = _fragment_edges(keys, bits)
     parts = [(f, keys[a:b].tobytes()) for f, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
     return pa.table({"fragment": pa.array([f for f, _ in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()), "keys": pa.array([k for _, k in parts], pa.binary())})
 
@@ -157,19 +162,16 @@ SENT = "fragment int, block int, keys binary"
 REPLIES = "block int, fragment int, flags binary"
 
 
-def shared_keys(sent: DataFrame, earlier: bool) -> DataFrame:
-    """For each message a flag per key: whether another block has it too (``earlier``: a block of a lower number)."""
+def earlier_keys(sent: DataFrame) -> DataFrame:
+    """For each message a flag per key: whether a block of a lower number has it too."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("block")
         parts = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")
-        same = keys[order][1:] == keys[order][:-1]
         flags = np.zeros(len(keys), bool)
-        flags[order[1:]] = same
-        if not earlier:
-            flags[order[:-1]] |= same
+        flags[order[1:]] = keys[order][1:] == keys[order][:-1]
         flags = [np.packbits(f).tobytes() for f in np.split(flags, np.cumsum([len(p) for p in parts])[:-1])]
         return pa.table({"block": table["block"], "fragment": table["fragment"], "flags": pa.array(flags, pa.binary())})
 
@@ -179,13 +181,57 @@ def shared_keys(sent: DataFrame, earlier: bool) -> DataFrame:
 def read_flags(replies: pa.Table, keys: np.ndarray, bits: int) -> np.ndarray:
     """The flags of a block's distinct, sorted keys, from all fragments' replies."""
     flags = np.zeros(len(keys), bool)
-    first = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
+    first = _fragment_edges(keys, bits)
     for fragment, packed in zip(replies["fragment"].to_pylist(), replies["flags"]):
         a, b = first[fragment], first[fragment + 1]
         flags[a:b] = np.unpackbits(np.frombuffer(packed.as_buffer(), np.uint8), count=b - a)
     return flags
 
 
+COUNTED = "fragment int, block int, keys binary, uses binary"
+TOTALS = "block int, fragment int, uses binary"
+MOST_USES = np.iinfo(np.uint16).max  # more are counted as so many
+
+
+def send_uses(keys: np.ndarray, uses: np.ndarray, block: int, bits: int) -> pa.Table:
+    """As :func:`send_keys`, with how many documents of the block have each key.
+
+    Only the 32 bits after those that name the fragment are sent, half of a key. Fewer than one key in a
+    thousand has these in common with another one and is counted together with it.
+    """
+    short, uses = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32), np.minimum(uses, MOST_USES).astype(np.uint16)
+    edges = _fragment_edges(keys, bits)
+    filled = [(f, a, b) for f, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    parts = lambda values: pa.array([values[a:b].tobytes() for _, a, b in filled], pa.binary())
+    return pa.table({"fragment": pa.array([f for f, *_ in filled], pa.int32()), "block": pa.array([block] * len(filled), pa.int32()), "keys": parts(short), "uses": parts(uses)})
+
+
+def total_uses(sent: DataFrame) -> DataFrame:
+    """For each message of :func:`send_uses` how many documents of all blocks have each key: never too few."""
+
+    def add(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(k.as_buffer(), np.uint32) for k in table["keys"]]
+        keys, uses = np.concatenate(parts), np.concatenate([np.frombuffer(u.as_buffer(), np.uint16) for u in table["uses"]])
+        order = np.argsort(keys, kind="stable")
+        new = np.append(True, keys[order][1:] != keys[order][:-1])
+        sums = np.minimum(np.add.reduceat(uses[order], np.flatnonzero(new), dtype=np.int64), MOST_USES)
+        totals = np.empty(len(keys), np.uint16)
+        totals[order] = sums[np.cumsum(new) - 1]
+        totals = [t.tobytes() for t in np.split(totals, np.cumsum([len(p) for p in parts])[:-1])]
+        return pa.table({"block": table["block"], "fragment": table["fragment"], "uses": pa.array(totals, pa.binary())})
+
+    return sent.groupBy("fragment").applyInArrow(add, TOTALS)
+
+
+def read_uses(replies: pa.Table, keys: np.ndarray, bits: int) -> np.ndarray:
+    """The totals for a block's distinct, sorted keys, from all fragments' replies."""
+    uses = np.zeros(len(keys), np.uint16)
+    first = _fragment_edges(keys, bits)
+    for fragment, totals in zip(replies["fragment"].to_pylist(), replies["uses"]):
+        uses[first[fragment] : first[fragment + 1]] = np.frombuffer(totals.as_buffer(), np.uint16)
+    return uses
+
+
 def one_chunk(column: pa.ChunkedArray) -> pa.Array:
     """A table's column as one array."""
     return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)

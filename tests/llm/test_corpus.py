@@ -203,3 +203,18 @@ def test_words_are_cut_at_ascii_white_space_only():
     texts = ["a\x0bb\x1cc\xa0d", "", "  x ", "y", "y\n"]
     _, _, counts = windows.text_windows(pa.array(texts), 5)
     assert counts.tolist() == [len(words(t)) for t in texts]
+
+
+def test_counted_keys_travel_in_six_bytes_and_add_up(spark):
+    blocks = [np.unique(np.random.default_rng(i).integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2)) for i in range(3)]
+    blocks[2] = np.unique(np.append(blocks[2], blocks[0][::7]))
+    uses = [np.arange(len(b)) % 3 + 1 for b in blocks]
+    sent = [windows.send_uses(b, u, i, 2) for i, (b, u) in enumerate(zip(blocks, uses))]
+    assert all(sum(len(v.as_py()) for c in ("keys", "uses") for v in s[c]) == 6 * len(b) for s, b in zip(sent, blocks))
+    totals = windows.total_uses(spark.createDataFrame([tuple(r.values()) for s in sent for r in s.to_pylist()], windows.COUNTED)).toArrow()
+    real = Counter()
+    for b, u in zip(blocks, uses):
+        real.update(dict(zip(b.tolist(), u.tolist())))
+    for i, b in enumerate(blocks):
+        mine = totals.filter(pa.compute.equal(totals["block"], i))
+        assert windows.read_uses(mine, b, 2).tolist() == [real[k] for k in b.tolist()]
