@@ -37,3 +37,11 @@ def test_a_block_passes_on_only_its_best_hits(spark):
     searches, _ = scoring.distinct_searches(qterms)
     found = scoring.score_blocks(S.weigh_postings(S.matching_postings(corpus, qterms), 400), searches, 400, 10).collect()
     assert 10 <= len(found) < 60 and sum(r.matched for r in found) == 400
+
+
+def test_terms_are_counted_without_a_shuffle(spark, capsys):
+    rows, corpus = made_corpus(spark, 300)
+    found = S.document_terms(corpus)
+    assert sorted(map(tuple, found.collect())) == sorted((t, i, len(own), own.count(t)) for i, own in rows for t in set(own))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
