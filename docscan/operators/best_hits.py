@@ -36,9 +36,10 @@ def describe_blocks(blocked: DataFrame) -> DataFrame:
 
 
 def needed_impacts(searches: DataFrame, blocks: DataFrame, n_docs: int, k: int) -> DataFrame:
-    """``search, term, df, enough`` for the terms of each search (``search, term``).
+    """``search, term, df, enough, floor`` for the terms of each search (``search, term``).
 
-    A document whose terms all weigh less than ``enough`` isn't among the search's best ``k``.
+    A document whose terms all weigh less than ``enough`` isn't among the search's best ``k``, which
+    score at least ``floor``.
     """
     heavier = Window.partitionBy("term").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     reached = blocks.withColumn("reached", F.sum("n").over(heavier))
@@ -50,7 +51,7 @@ def needed_impacts(searches: DataFrame, blocks: DataFrame, n_docs: int, k: int)
     one = Window.partitionBy("search")
     # k documents score at least the best "sure" weight. If every term stayed below its share of that, so would their sum.
     share = (F.max("sure").over(one) - SLACK) / F.sum("greatest").over(one)
-    return rated.select("search", "term", "df", (share * F.col("most")).alias("enough"))
+    return rated.select("search", "term", "df", (share * F.col("most")).alias("enough"), F.max("sure").over(one).alias("floor"))
 
 
 def candidates(blocked: DataFrame, blocks: DataFrame, needed: DataFrame) -> DataFrame:
@@ -66,11 +67,14 @@ def best_hits(blocked: DataFrame, blocks: DataFrame, qterms: DataFrame, n_docs:
     terms = searches.select("search", F.explode("terms").alias("term"))
     blocks = store(blocks.join(terms.select("term").distinct(), "term", "left_semi"), "term-blocks")
     # What the least demanding search needs of each term: a document is listed once, not for each search.
-    least = needed_impacts(terms, blocks, n_docs, k).groupBy("term", "df").agg(F.min("enough").alias("enough"))
+    needed = store(needed_impacts(terms, blocks, n_docs, k), "needed-by-search")
+    least = needed.groupBy("term", "df").agg(F.min("enough").alias("enough"))
     least = store(least.withColumn("search", F.lit(0)), "needed-impacts")
     wanted = store(candidates(blocked, blocks, least).select("doc_id"), "candidates")
     weights = blocked.join(wanted, "doc_id", "left_semi").join(least.select("term", "df"), "term").withColumn("w", term_weight(n_docs))
-    found = score_blocks(weights, searches, n_docs, k).select(F.col("search").alias("query_id"), "doc_id", "score")
+    # Blocks pass on only scores that can be among the best of all, so what they give doesn't grow with their number.
+    floors = needed.groupBy("search").agg(F.max("floor").alias("floor"))
+    found = score_blocks(weights, searches.join(floors, "search"), n_docs, k).select(F.col("search").alias("query_id"), "doc_id", "score")
     best = top_hits(found, k).withColumnRenamed("query_id", "search")
     return asked.join(best, "search").select("query_id", "doc_id", "score", "rank")
 

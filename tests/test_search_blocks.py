@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from docscan.operators import scoring
 from docscan.operators import search as S
 
@@ -45,3 +47,14 @@ def test_terms_are_counted_without_a_shuffle(spark, capsys):
     assert sorted(map(tuple, found.collect())) == sorted((t, i, len(own), own.count(t)) for i, own in rows for t in set(own))
     found.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_blocks_leave_out_scores_below_a_known_floor(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_DOCS", 20)
+    _, corpus = made_corpus(spark, 400)
+    searches, _ = scoring.distinct_searches(spark.createDataFrame([(1, "knee")], "query_id long, term string"))
+    weights = S.weigh_postings(S.document_terms(corpus), 400)
+    every = sorted((-r.score, r.doc_id) for r in scoring.score_blocks(weights, searches, 400, 10).collect())
+    floor = -every[9][0]
+    high = sorted((-r.score, r.doc_id) for r in scoring.score_blocks(weights, searches.withColumn("floor", F.lit(floor)), 400, 10).collect())
+    assert high == [e for e in every if -e[0] >= floor] and len(high) < len(every) / 2
