@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docscan.functions.encoding import base64_unbroken
 from docscan.functions.names import IMAGE_FOLDER, IMAGE_SUFFIX, file_name
 from docscan.operators import pages as P
-from docscan.session import read_table, store
+from docscan.session import read_table, small_files, store
 from docscan.sources.images import JPEG_SIGNATURE, image_sizes, picture_digests, read_images
 from docscan.sources.readers import scan_files
 
@@ -55,8 +55,9 @@ def duplicate_page_images(spark: SparkSession, scan_root: str) -> DataFrame:
     folder = scan_root + IMAGE_FOLDER
     # A cut-off JPEG still decodes, with grey in place of what is missing.
     jpegs = scan_files(spark, folder).where(F.startswith("content", F.lit(JPEG_SIGNATURE)))
-    broken = store(image_sizes(jpegs, "path").where("error is not null").select(file_name("image_name").alias("image_name")), "broken-images")
-    found = picture_digests(read_images(spark, folder)).select(file_name("origin").alias("image_name"), "picture")
-    pictures = store(found.join(broken, "image_name", "left_anti"), "pictures")
+    with small_files(spark):
+        broken = store(image_sizes(jpegs, "path").where("error is not null").select(file_name("image_name").alias("image_name")), "broken-images")
+        found = picture_digests(read_images(spark, folder)).select(file_name("origin").alias("image_name"), "picture")
+        pictures = store(found.join(broken, "image_name", "left_anti"), "pictures")
     groups = pictures.groupBy("picture").agg(F.min("image_name").alias("first_image"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     return pictures.join(store(groups, "picture-groups"), "picture").select("image_name", "first_image", "copies")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows per Arrow batch sent to Python workers; a decoded scan page can take tens of megabytes.
 IMAGE_BATCH_ROWS = 64
+SMALL_FILE_COST = 128 << 10  # bytes that could be read in the time it takes to open a page image
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "docscan", driver_memory: str = "8g") -> SparkSession:
@@ -83,6 +86,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """What is stored inside reads about a thousand small files in a task, where Spark's default is some thirty."""
+    key = "spark.sql.files.openCostInBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(SMALL_FILE_COST))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

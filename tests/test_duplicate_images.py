@@ -3,6 +3,7 @@
 import os
 
 from docscan.plans.files import duplicate_page_images
+from docscan.session import small_files
 from docscan.sources.readers import list_files, scan_files
 
 
@@ -51,3 +52,12 @@ def test_listing_has_every_name(spark, tmp_path):
     assert sorted(r["name"] for r in list_files(spark, folder, ".jpg").collect()) == [".hidden.jpg", "_12_3.jpg", "a.jpg"]
     read = {r.path: (r.length, bytes(r.content)) for r in scan_files(spark, folder).collect()}
     assert read == {f"{folder}/{n}": (len(n), n.encode()) for n in os.listdir(tmp_path) if n != "folder.jpg"}
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    for i in range(1000):
+        (tmp_path / f"{i}.jpg").write_bytes(b"x")
+    tasks = lambda: spark.read.format("binaryFile").load(f"file:{tmp_path}").rdd.getNumPartitions()
+    with small_files(spark):
+        few = tasks()
+    assert few <= spark.sparkContext.defaultParallelism + 1 and tasks() > 2 * few
