@@ -22,6 +22,7 @@ from docscan.functions.names import (
     page_number,
 )
 from docscan.functions.text import fold_layout_space
+from docscan.operators.layout import index_maps
 
 # Default page geometry: 28 lines of at most 60 characters.
 LINE_CHARS = 60
@@ -115,13 +116,18 @@ def document_page_counts(listing: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame, word_index: DataFrame | None = None, image_prefix: str = IMAGE_FOLDER) -> DataFrame:
     """Page files (``name, content``) → ``image_name, image_file[, ocr_data]``.
 
-    ``word_index`` (``image_name`` = file name, ``ocr_data``) is attached when given; pages without
-    layout keep a null index.
+    ``word_index`` (``image_name`` = file name, ``word_key, positions``) is attached as one map a page when
+    given. A page with only rows without positions has an empty map, a page without any row has none.
     """
-    out = pages.select(F.concat(F.lit(image_prefix), F.col("name")).alias("image_name"), "name", "content")
     if word_index is None:
-        return out.select("image_name", base64_unbroken("content").alias("image_file"))
-    # Bytes are encoded after the join, so a shuffle moves raw bytes, not their longer base64.
-    idx = word_index.withColumnRenamed("image_name", "name")
-    joined = out.join(idx, "name", "left")
-    return joined.select("image_name", base64_unbroken("content").alias("image_file"), "ocr_data")
+        return pages.select(F.concat(F.lit(image_prefix), "name").alias("image_name"), base64_unbroken("content").alias("image_file"))
+    # Bytes are encoded after the grouping, so a shuffle moves raw bytes, not their longer base64.
+    files = pages.select(F.col("name").alias("image_name"), F.struct("content").alias("file"))
+    rows = word_index.select("image_name", "word_key", "positions").unionByName(files, allowMissingColumns=True)
+    found = index_maps(rows, F.collect_list("file").alias("files"), F.bool_or(F.col("file").isNull()).alias("has_layout"))
+    # Pages without a file have nothing to explode and are left out.
+    return found.select("image_name", "ocr_data", "has_layout", F.explode("files").alias("file")).select(
+        F.concat(F.lit(image_prefix), "image_name").alias("image_name"),
+        base64_unbroken("file.content").alias("image_file"),
+        F.when(F.col("has_layout"), F.col("ocr_data")).alias("ocr_data"),
+    )
